@@ -41,17 +41,19 @@ def with_parsed_json(df: DataFrame, clean: Column, value_col: str, ok_col: str)
     Adds ``value_col`` (the value as a variant, NULL when the text is not
     one JSON value) and ``ok_col``. The text is parsed inside ``[text,0]`` so
     that trailing text after the value breaks the parse instead of being
-    ignored.
+    ignored. The parse runs inside a generator, which the optimizer does not
+    inline into later filters and projections, so each row is parsed once
+    however often its value is used.
     """
-    wrapped = f"_{value_col}_wrapped"
-    w = F.col(wrapped)
-    ok = (w.isNotNull()
-          & (F.try_variant_get(w, "$[1]", "int") == F.lit(0))
-          & F.try_variant_get(w, "$[2]", "variant").isNull())
-    return (df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), clean, F.lit(",0]"))))
-            .withColumn(ok_col, F.coalesce(ok, F.lit(False)))
-            .withColumn(value_col, F.when(F.col(ok_col), F.try_variant_get(w, "$[0]", "variant")))
-            .drop(wrapped))
+    w = F.try_parse_json(F.concat(F.lit("["), clean, F.lit(",0]")))
+    parsed = df.select("*", F.inline(F.array(F.struct(w.alias("_wrapped")))))
+    wrapped = F.col("_wrapped")
+    ok = (wrapped.isNotNull()
+          & (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0))
+          & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return (parsed.withColumn(ok_col, F.coalesce(ok, F.lit(False)))
+            .withColumn(value_col, F.when(F.col(ok_col), F.try_variant_get(wrapped, "$[0]", "variant")))
+            .drop("_wrapped"))
 
 
 def try_cast(value: Column, to: str) -> Column:

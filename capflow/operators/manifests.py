@@ -113,16 +113,19 @@ def manifest_sessions(parsed: DataFrame) -> DataFrame:
 
 def _devices(parsed: DataFrame, key: str, key_col: str, fields: list[str]) -> DataFrame:
     st = _extract(parsed, {"sid": "$.session_id", "devices": f"$.{key}"}, ["layer", "path"])
-    members = as_object_map(F.col("devices"), F.col("k_devices"))
-    all_objects = F.forall(F.map_values(members), lambda d: F.schema_of_variant(d).startswith("OBJECT"))
+    # Typed as an object of objects: the cast fails (NULL) when any entry is a
+    # non-object, and a JSON null entry is caught by comparing sizes.
+    typed = F.when(F.col("k_devices") == "object",
+                   F.try_variant_get(F.col("devices"), "$", "map<string,map<string,variant>>"))
+    complete = F.size(F.array_compact(F.map_values(typed))) == F.size(typed)
     extra = [c for c in ("mtime",) if c in parsed.columns]
     base = st.select(
         "layer",
         manifest_id(F.col("sid"), F.col("k_sid"), parent_folder(F.col("path"))).alias("session_id"),
         F.col("path").alias("source_path"), *extra,
-        F.when(all_objects, members).alias("_members"))
+        F.when(complete, typed).alias("_members"))
     exploded = base.select("*", F.explode("_members").alias(key_col, "_device")).drop("_members")
-    exploded = with_kinds(exploded.select("*", *[field(F.col("_device"), f"$.{f}").alias(f"_f_{f}") for f in fields]),
+    exploded = with_kinds(exploded.select("*", *[F.col("_device")[f].alias(f"_f_{f}") for f in fields]),
                           [f"_f_{f}" for f in fields])
     return exploded.select(
         "source_path", "layer", "session_id", key_col,

@@ -442,3 +442,54 @@ def telemetry_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_detail(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
     return telemetry.session_detail(_tracker(spark, data_dir), _gripper(spark, data_dir),
                                     session_id or _default_session(spark, data_dir))
+
+
+# -- tables on storage ------------------------------------------------------------------
+
+def _load(spark: SparkSession, data_dir: str, warehouse: str, loaded: DataFrame | None = None) -> DataFrame:
+    from capflow.plans.telemetry_tables import load_telemetry as load
+    return load(spark, read_table(spark, data_dir, "root_entries"), _tracker(spark, data_dir),
+                _gripper(spark, data_dir), warehouse, loaded)
+
+
+def load_telemetry(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Load every listed session's telemetry into a new warehouse and report each (session, table)."""
+    return _load(spark, data_dir, work_dir(spark, "telemetry"), loaded)
+
+
+def bi_datasets(wh: Warehouse) -> dict[str, DataFrame]:
+    """The eleven BI datasets of a warehouse, by name."""
+    st = wh.staging()
+    rollups = wh.rollups()
+    return {
+        "sessions": wh.synced("sessions"), "cameras": wh.synced("cameras"), "trackers": wh.synced("trackers"),
+        "sessions_full": wh.sessions_full(), "feed_sessions": st["feed_sessions"],
+        "session_stats": st["session_stats"], "operators": st["operators"],
+        "dim_operators": bi.dim_operators(st["operators"]), "fact_capture_sessions": wh.fact(),
+        "operator_activity_daily": rollups["operator_activity_daily"],
+        "rig_activity_daily": rollups["rig_activity_daily"],
+    }
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load telemetry, then expose it and the BI datasets under stable names."""
+    from capflow.plans.telemetry_tables import register_tables as register
+    warehouse = work_dir(spark, "telemetry")
+    _load(spark, data_dir, warehouse)
+    return register(spark, warehouse, bi_datasets(Warehouse(spark, data_dir)))
+
+
+def publish_bi_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from capflow.plans.publish import publish
+    return publish(bi_datasets(Warehouse(spark, data_dir)), target or work_dir(spark, "published"))
+
+
+DEFAULT_ADHOC_SQL = ("SELECT session_id, COUNT(*) AS frames, MIN(timestamp) AS start_ts, MAX(timestamp) AS end_ts "
+                     "FROM tracker_positions GROUP BY session_id ORDER BY session_id DESC")
+
+
+def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:
+    """Register the tables of ``data_dir`` and run a read-only statement over them."""
+    from capflow.plans.publish import adhoc_query as run
+    register_tables(spark, data_dir)
+    return run(spark, sql, args)

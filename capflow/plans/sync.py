@@ -109,10 +109,12 @@ def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: in
     changed = changed_files(listed, state)
     # The changed batch feeds five outputs; keep it rather than re-reading the listing.
     parsed = read_manifests(changed).persist()
+    batch = None
     try:
         if not parsed.take(1):
             return False
         batch = flatten_batch(parsed)
+        batch = ManifestBatch(batch.sessions.persist(), batch.cameras.persist(), batch.trackers.persist())
         merged = merge_batch(store, batch, now)
         merged["sync_report"] = _table(store, "sync_report").unionByName(
             _report(listed_at, listed, changed, parsed, batch))
@@ -122,6 +124,9 @@ def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: in
         return True
     finally:
         parsed.unpersist()
+        if batch is not None:
+            for df in (batch.sessions, batch.cameras, batch.trackers):
+                df.unpersist()
 
 
 def listing_runs(listing: DataFrame) -> list:

@@ -11,6 +11,7 @@ by the newest commit record. Old versions stay until an operator prunes them.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -98,6 +99,12 @@ class TableStore:
         self._seq = seq
 
     def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
-        """Stage every table, then publish them in one commit."""
-        staged = {name: self.stage(name, df, (partition_by or {}).get(name)) for name, df in tables.items()}
+        """Stage every table (as concurrent Spark jobs), then publish them in one commit."""
+        parts = partition_by or {}
+        if len(tables) == 1:
+            staged = {name: self.stage(name, df, parts.get(name)) for name, df in tables.items()}
+        else:
+            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+                futures = {name: pool.submit(self.stage, name, df, parts.get(name)) for name, df in tables.items()}
+                staged = {name: f.result() for name, f in futures.items()}
         self.commit(staged)
