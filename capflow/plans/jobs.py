@@ -493,3 +493,25 @@ def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL
     from capflow.plans.publish import adhoc_query as run
     register_tables(spark, data_dir)
     return run(spark, sql, args)
+
+
+# -- streams ------------------------------------------------------------------------------
+
+def sync_manifests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous manifest sync over the listing table once to completion; return sessions."""
+    from capflow.streaming.manifests import sync_manifests_stream as start
+    store = TableStore(spark, work_dir(spark, "stream-manifests"))
+    query = start(spark, data_dir, store, work_dir(spark, "stream-ckpt"), read_table(spark, data_dir, "scan_cache"),
+                  available_now=True, file_glob="manifest_files.parquet")
+    query.awaitTermination()
+    return store.read("sessions").select(*sync.SESSION_COLUMNS)
+
+
+def sync_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous feed load over the feed export once to completion; return the staging table."""
+    from capflow.streaming.documents import TABLE, sync_documents_stream as start
+    store = TableStore(spark, work_dir(spark, "stream-documents"))
+    query = start(spark, data_dir, store, work_dir(spark, "stream-ckpt"), available_now=True,
+                  file_glob="feed_docs.parquet")
+    query.awaitTermination()
+    return store.read(TABLE)
