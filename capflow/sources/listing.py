@@ -91,3 +91,39 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if not df.take(1):
         raise ValueError(f"no {what} found")
     return df
+
+
+# Reference SQL over the input tables, stating what the listing jobs return.
+DISCOVER_SESSIONS_SQL = """
+SELECT DISTINCT name AS session_id FROM root_entries
+WHERE is_dir AND parent = '/data/sessions' AND regexp_full_match(name, 'session_[0-9]{8}_[0-9]{6}')
+ORDER BY session_id
+"""
+
+SCAN_LAYERS_SQL = """
+WITH current AS (
+  SELECT * FROM manifest_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC) = 1
+), located AS (
+  SELECT l.layer AS layer, c.path, c.mtime,
+         len(string_split(substr(c.path, length('/srv/capture/' || l.layer || '/') + 1), '/')) - 1 AS depth
+  FROM current c JOIN (VALUES ('inbox'), ('bronze'), ('silver'), ('gold')) AS l(layer)
+    ON starts_with(c.path, '/srv/capture/' || l.layer || '/')
+)
+SELECT layer, path, mtime, CAST(depth AS INTEGER) AS depth FROM located
+WHERE depth <= 8 AND ends_with(path, '/metadata.json')
+"""
+
+CHANGED_MANIFESTS_SQL = """
+WITH current AS (
+  SELECT * FROM manifest_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_at DESC) = 1
+), listed AS (
+  SELECT l.layer AS layer, c.path, c.mtime,
+         len(string_split(substr(c.path, length('/srv/capture/' || l.layer || '/') + 1), '/')) - 1 AS depth
+  FROM current c JOIN (VALUES ('inbox'), ('bronze'), ('silver'), ('gold')) AS l(layer)
+    ON starts_with(c.path, '/srv/capture/' || l.layer || '/')
+)
+SELECT s.layer, s.path, s.mtime, c.mtime AS cached_mtime,
+       CASE WHEN c.mtime IS NULL THEN 'new' ELSE 'changed' END AS reason
+FROM listed s LEFT JOIN scan_cache c ON s.path = c.path
+WHERE s.depth <= 8 AND ends_with(s.path, '/metadata.json') AND (c.mtime IS NULL OR abs(c.mtime - s.mtime) > 1)
+"""
