@@ -63,27 +63,42 @@ def gripper_page(gripper: DataFrame, session_id: str, gripper_num: int, limit: i
     return page.select(*GRIPPER_PAGE_COLUMNS)
 
 
-def _tracker_measures() -> list[Column]:
+def _tracker_numeric_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("frame_count"),
-        F.min("timestamp").alias("start_ts"),
-        F.max("timestamp").alias("end_ts"),
         F.min("frame_number").alias("first_frame"),
         F.max("frame_number").alias("last_frame"),
         *[F.round(F.avg(f"tracker_{n}_{c}"), 6).alias(f"avg_t{n}_{c}") for n in TRACKERS for c in ("x", "y", "z")],
     ]
 
 
+def _timestamp_extremes() -> list[Column]:
+    return [F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts")]
+
+
+SUMMARY_COLUMNS = (["session_id", "frame_count", "start_ts", "end_ts", "first_frame", "last_frame"]
+                   + [f"avg_t{n}_{c}" for n in TRACKERS for c in ("x", "y", "z")])
+
+
 def tracker_summary(tracker: DataFrame, session_id: str | None = None) -> DataFrame:
     """Frame count, first and last timestamp text and frame, and mean tracker positions.
 
     Without a session id: one row per session. With one: exactly one row,
     count 0 and NULLs for an unknown session (a global aggregate).
+
+    Numeric measures run as a hash aggregate over the wide rows; the text
+    extremes of ``timestamp`` need a sort-based aggregate, so they run over a
+    two-column projection only, and the two per-session results are joined.
     """
     if session_id is None:
-        return tracker.groupBy("session_id").agg(*_tracker_measures())
+        numbers = tracker.groupBy("session_id").agg(*_tracker_numeric_measures())
+        texts = tracker.select("session_id", "timestamp").groupBy("session_id").agg(*_timestamp_extremes())
+        return numbers.join(texts, "session_id").select(*SUMMARY_COLUMNS)
     rows = tracker.where(F.col("session_id") == F.lit(session_id))
-    return rows.agg(*_tracker_measures()).select(F.lit(session_id).alias("session_id"), "*")
+    sid = F.lit(session_id).alias("session_id")
+    numbers = rows.agg(*_tracker_numeric_measures()).select(sid, "*")
+    texts = rows.select("timestamp").agg(*_timestamp_extremes()).select(sid, "*")
+    return numbers.join(texts, "session_id").select(*SUMMARY_COLUMNS)
 
 
 def _gripper_measures(prefix: str = "") -> list[Column]:

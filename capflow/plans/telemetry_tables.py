@@ -57,7 +57,9 @@ def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataF
         for table, lines in table_lines(tracker_lines, gripper_lines).items():
             new = plan.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("session_id")
             rows = lines.join(new, "session_id", "left_semi")
-            (rows.repartition("session_id").write.mode("append").partitionBy("session_id")
+            # Rebalance (not repartition) by session: adaptive execution splits
+            # a hot session over several tasks and files instead of one.
+            (rows.hint("rebalance", "session_id").write.mode("append").partitionBy("session_id")
              .parquet(f"{warehouse.rstrip('/')}/{table}"))
             counts.append(rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("rows"))
                           .withColumn("table_name", F.lit(table)))

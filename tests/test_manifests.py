@@ -8,7 +8,7 @@ import pandas as pd
 from capflow.operators import manifests
 from capflow.sources import listing
 from capflow.sources.tables import read_table
-from tests import reference as ref
+from tests import rules as ref
 from tests.conftest import data_root
 
 

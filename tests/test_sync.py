@@ -11,7 +11,7 @@ from capflow.session import work_dir
 from capflow.sources.store import TableStore
 from capflow.sources.tables import read_table
 from capflow.streaming.manifests import sync_manifests_stream
-from tests import reference as ref
+from tests import rules as ref
 from tests.conftest import data_root
 
 
