@@ -81,7 +81,7 @@ def merge_batch(store: TableStore, batch: ManifestBatch, now: Column) -> dict[st
     }
 
 
-def _report(listed_at, listed: DataFrame, changed: DataFrame, parsed: DataFrame, batch: ManifestBatch) -> DataFrame:
+def _report(listed_at, listed: DataFrame, parsed: DataFrame, batch: ManifestBatch) -> DataFrame:
     files = listed.groupBy("layer").agg(F.count_distinct("path").alias("files"))
     ch = parsed.groupBy("layer").agg(F.count(F.lit(1)).alias("changed"),
                                      F.count("error").alias("unreadable"))
@@ -97,14 +97,14 @@ def _report(listed_at, listed: DataFrame, changed: DataFrame, parsed: DataFrame,
 
 
 def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: int = MAX_DEPTH) -> bool:
-    """Sync one listing run into the store; returns whether anything was written.
+    """Sync one listing run into the store; returns whether any data table was written.
 
     ``run_listing`` holds this run's entries (path, layer, mtime, content);
-    repeated entries of one path count once.
+    repeated entries of one path count once. A run without changed files
+    writes no data table, only its line of the sync report.
     """
-    spark = store.spark
     now = F.lit(listed_at).cast("timestamp")
-    listed = scan_layers(run_listing.dropDuplicates(["path"]), max_depth, keep=["content"], latest=False)
+    listed = scan_layers(run_listing.dropDuplicates(["path"]), max_depth, keep=["content"], latest=False).persist()
     state = _table(store, "scan_state")
     changed = changed_files(listed, state)
     # The changed batch feeds five outputs; keep it rather than re-reading the listing.
@@ -112,21 +112,21 @@ def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: in
     batch = None
     try:
         if not parsed.take(1):
+            empty = flatten_batch(parsed)
+            store.write({"sync_report": _table(store, "sync_report").unionByName(
+                _report(listed_at, listed, parsed, empty))})
             return False
         batch = flatten_batch(parsed)
         batch = ManifestBatch(batch.sessions.persist(), batch.cameras.persist(), batch.trackers.persist())
         merged = merge_batch(store, batch, now)
-        merged["sync_report"] = _table(store, "sync_report").unionByName(
-            _report(listed_at, listed, changed, parsed, batch))
+        merged["sync_report"] = _table(store, "sync_report").unionByName(_report(listed_at, listed, parsed, batch))
         store.write(merged)
         processed = parsed.where(F.col("error").isNull()).select("path", "mtime")
         store.write({"scan_state": upsert(state, processed, ["path"], ("synced_at", now))})
         return True
     finally:
-        parsed.unpersist()
-        if batch is not None:
-            for df in (batch.sessions, batch.cameras, batch.trackers):
-                df.unpersist()
+        for df in (listed, parsed) + ((batch.sessions, batch.cameras, batch.trackers) if batch else ()):
+            df.unpersist()
 
 
 def listing_runs(listing: DataFrame) -> list:

@@ -18,6 +18,9 @@ REQUIRED_CONF = {
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Size shuffle partitions by bytes (advisory 64 MB) rather than keeping the
+    # default parallelism: large shuffles keep many partitions, tiny ones fold.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",

@@ -193,25 +193,32 @@ def manifest_devices(manifest, key, fields):
 def simulate_sync(listing_rows, cache_rows, layers=("inbox", "bronze", "silver", "gold"), max_depth=8):
     """Run the incremental manifest sync over listing rows (dicts) run by run.
 
-    Returns (sessions, cameras, trackers, state) keyed dictionaries.
+    Returns (sessions, cameras, trackers, state, report) keyed dictionaries;
+    report maps (listed_at, layer) to (files, changed, unreadable, sessions, cameras, trackers).
     """
     state = {r["path"]: (r["mtime"], r["synced_at"]) for r in cache_rows}
-    sessions, cameras, trackers = {}, {}, {}
+    sessions, cameras, trackers, report = {}, {}, {}, {}
     for run in sorted({r["listed_at"] for r in listing_rows}):
         entries = {}
         for r in listing_rows:
             if r["listed_at"] == run:
                 entries.setdefault(r["path"], r)
         batch = []
+        counts = {}
         for path, r in entries.items():
             layer = next((l for l in layers if path.startswith(f"/srv/capture/{l}/")), None)
             if layer is None or len(path[len(f"/srv/capture/{layer}/"):].split("/")) - 1 > max_depth:
                 continue
+            counts.setdefault(layer, [0, 0, 0])[0] += 1
             cached = state.get(path)
             if cached is not None and abs(cached[0] - r["mtime"]) <= 1:
                 continue
             error, manifest = read_manifest(r["content"])
+            counts[layer][1] += 1
+            counts[layer][2] += 1 if error else 0
             batch.append((layer, path, r["mtime"], error, manifest))
+        for layer, (files, changed, bad) in counts.items():
+            report[(run, layer)] = (files, changed, bad, 0, 0, 0)
         if not batch:
             continue
         winners_s, winners_c, winners_t = {}, {}, {}
@@ -228,6 +235,11 @@ def simulate_sync(listing_rows, cache_rows, layers=("inbox", "bronze", "silver",
                     dkey = key + (dev["key"],)
                     if dkey not in out or (mtime, path) > out[dkey][0]:
                         out[dkey] = ((mtime, path), dev)
+        for layer in counts:
+            files, changed, bad = counts[layer][:3]
+            report[(run, layer)] = (files, changed, bad, sum(1 for k in winners_s if k[0] == layer),
+                                    sum(1 for k in winners_c if k[0] == layer),
+                                    sum(1 for k in winners_t if k[0] == layer))
         for key, (_, row) in winners_s.items():
             sessions[key] = dict(row, synced_at=run)
         for key, (_, dev) in winners_c.items():
@@ -237,4 +249,4 @@ def simulate_sync(listing_rows, cache_rows, layers=("inbox", "bronze", "silver",
         for layer, path, mtime, error, manifest in batch:
             if not error:
                 state[path] = (mtime, run)
-    return sessions, cameras, trackers, state
+    return sessions, cameras, trackers, state, report

@@ -22,7 +22,7 @@ def _expected(folder):
 
 
 def _compare(store, expected):
-    sessions, cameras, trackers, state = expected
+    sessions, cameras, trackers, state, report = expected
     got = {(r.layer, r.session_id): r.asDict() for r in store.read("sessions").collect()}
     assert set(got) == set(sessions)
     for key, want in sessions.items():
@@ -37,6 +37,12 @@ def _compare(store, expected):
     assert got_t == {k: v["model"] for k, v in trackers.items()}
     got_state = {r.path: r.mtime for r in store.read("scan_state").collect()}
     assert got_state == {p: m for p, (m, _) in state.items()}
+    got_report = {(pd.Timestamp(r.listed_at).tz_localize(None), r.layer):
+                  (r.files, r.changed, r.unreadable, r.sessions, r.cameras, r.trackers)
+                  for r in store.read("sync_report").collect() if r.files is not None}
+    want_report = {(pd.Timestamp(k[0]).tz_localize(None), k[1]): v for k, v in report.items()}
+    assert {k: v for k, v in got_report.items() if k in want_report} == want_report
+    assert set(want_report) <= set(got_report)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
