@@ -186,18 +186,25 @@ def rig_activity_daily(fact: DataFrame) -> DataFrame:
 
 def session_source_coverage(feed: DataFrame, stats: DataFrame, sessions: DataFrame,
                             tracker: DataFrame) -> DataFrame:
-    """Which sources hold each session id: feed, statistics, manifest layers, telemetry frames."""
-    f = feed.select("session_id").distinct().withColumn("in_feed", F.lit(True))
-    s = stats.select("session_id").distinct().withColumn("in_stats", F.lit(True))
-    layers = sessions.groupBy("session_id").agg(F.array_sort(F.collect_set("layer")).alias("layers"))
-    frames = tracker.groupBy("session_id").agg(F.count(F.lit(1)).alias("tracker_frames"))
-    ids = (f.select("session_id").unionByName(s.select("session_id"))
-           .unionByName(layers.select("session_id")).unionByName(frames.select("session_id")).distinct())
-    out = (ids.join(f, "session_id", "left").join(s, "session_id", "left")
-           .join(layers, "session_id", "left").join(frames, "session_id", "left"))
-    in_feed = F.coalesce("in_feed", F.lit(False))
-    in_stats = F.coalesce("in_stats", F.lit(False))
-    return out.select("session_id", in_feed.alias("in_feed"), in_stats.alias("in_stats"),
-                      F.coalesce("layers", F.array().cast("array<string>")).alias("layers"),
-                      F.coalesce("tracker_frames", F.lit(0)).cast("bigint").alias("tracker_frames"),
-                      (in_feed | in_stats).alias("in_fact"))
+    """Which sources hold each session id: feed, statistics, manifest layers, telemetry frames.
+
+    Every source contributes tagged rows to one union that is grouped once by
+    session id; telemetry frames are counted per session first, so the big
+    table shrinks to one row per session before the shuffle.
+    """
+    none_s = F.lit(None).cast("string")
+    frames = tracker.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    tagged = (feed.select("session_id", F.lit(1).alias("src"), none_s.alias("layer"), F.lit(0).cast("bigint").alias("n"))
+              .unionByName(stats.select("session_id", F.lit(2).alias("src"), none_s.alias("layer"),
+                                        F.lit(0).cast("bigint").alias("n")))
+              .unionByName(sessions.select("session_id", F.lit(3).alias("src"), "layer",
+                                           F.lit(0).cast("bigint").alias("n")))
+              .unionByName(frames.select("session_id", F.lit(4).alias("src"), none_s.alias("layer"), "n")))
+    out = tagged.groupBy("session_id").agg(
+        F.max(F.col("src") == 1).alias("in_feed"),
+        F.max(F.col("src") == 2).alias("in_stats"),
+        F.array_sort(F.collect_set("layer")).alias("layers"),
+        F.sum("n").alias("tracker_frames"))
+    return out.select("session_id", "in_feed", "in_stats", "layers",
+                      F.col("tracker_frames").cast("bigint").alias("tracker_frames"),
+                      (F.col("in_feed") | F.col("in_stats")).alias("in_fact"))

@@ -108,3 +108,23 @@ def test_rollups_match_pandas(spark, sf01):
             assert math.isclose(row.raw_hours, sum(present), rel_tol=1e-9)
         failed = [f is True for f in grp["failed"]]
         assert math.isclose(row.failed_rate, sum(failed) / len(grp))
+
+
+def test_source_coverage_matches_python(spark, sf01):
+    import os
+
+    import pandas as pd
+    wh = Warehouse(spark, sf01)
+    st = wh.staging()
+    got = {r.session_id: (r.in_feed, r.in_stats, tuple(r.layers), r.tracker_frames, r.in_fact) for r in
+           bi.session_source_coverage(st["feed_sessions"], st["session_stats"], wh.synced("sessions"),
+                                      wh.table("pose_frames")).collect()}
+    feed = {r.session_id for r in st["feed_sessions"].collect()}
+    stats = {r.session_id for r in st["session_stats"].collect()}
+    layers = {}
+    for r in wh.synced("sessions").collect():
+        layers.setdefault(r.session_id, set()).add(r.layer)
+    frames = pd.read_parquet(os.path.join(sf01, "pose_frames.parquet")).session_id.value_counts().to_dict()
+    ids = feed | stats | set(layers) | set(frames)
+    assert got == {i: (i in feed, i in stats, tuple(sorted(layers.get(i, ()))), frames.get(i, 0),
+                       i in feed or i in stats) for i in ids}
