@@ -75,9 +75,18 @@ _SESSION_FIELDS = {
 }
 
 
+# Columns of the input files carried through to flattened rows when present:
+# the file time, and the listing run a replay of several runs came from.
+CARRIED = ("mtime", "run_at")
+
+
+def _carried(df: DataFrame) -> list[str]:
+    return [c for c in CARRIED if c in df.columns]
+
+
 def _extract(parsed: DataFrame, fields: dict[str, str], keep: list[str]) -> DataFrame:
     """Pull variant fields out of ``manifest`` and compute each one's JSON kind once."""
-    extra = [c for c in ("mtime",) if c in parsed.columns]
+    extra = _carried(parsed)
     staged = parsed.where(F.col("manifest").isNotNull()).select(
         *keep, *extra, *[field(F.col("manifest"), path).alias(name) for name, path in fields.items()])
     return with_kinds(staged, list(fields))
@@ -107,7 +116,7 @@ def manifest_sessions(parsed: DataFrame) -> DataFrame:
         _integral(v("height"), k("height")).alias("video_height"),
         _finite_number(v("fps"), k("fps")).alias("video_fps"),
         F.to_json("manifest").alias("metadata_json"),
-        *[c for c in ("mtime",) if c in parsed.columns],
+        *_carried(parsed),
     )
 
 
@@ -118,7 +127,7 @@ def _devices(parsed: DataFrame, key: str, key_col: str, fields: list[str]) -> Da
     typed = F.when(F.col("k_devices") == "object",
                    F.try_variant_get(F.col("devices"), "$", "map<string,map<string,variant>>"))
     complete = F.size(F.array_compact(F.map_values(typed))) == F.size(typed)
-    extra = [c for c in ("mtime",) if c in parsed.columns]
+    extra = _carried(parsed)
     base = st.select(
         "layer",
         manifest_id(F.col("sid"), F.col("k_sid"), parent_folder(F.col("path"))).alias("session_id"),

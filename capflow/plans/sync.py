@@ -129,6 +129,103 @@ def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: in
             df.unpersist()
 
 
+def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
+    """Decide, per path, in which listing runs the file counts as changed.
+
+    ``history`` has one row per (path, run) with ``mtime``, ``ok`` (the
+    version read cleanly) and ``cached_mtime`` (file state before the first
+    run). The file state of a path only moves when a changed version reads
+    cleanly, so the decision is a left fold over the path's runs in order,
+    done with ``aggregate`` over its sorted history (as long as the number of
+    runs, never the number of files).
+    """
+    per_path = history.groupBy("path").agg(
+        F.first("cached_mtime", ignorenulls=True).alias("cached_mtime"),
+        F.array_sort(F.collect_list(F.struct("listed_at", "mtime", "ok", "version", "layer"))).alias("runs"))
+    out_type = "array<struct<listed_at:timestamp,mtime:double,ok:boolean,version:bigint,layer:string,changed:boolean>>"
+    init = F.struct(F.col("cached_mtime").alias("state"), F.array().cast(out_type).alias("out"))
+
+    def step(acc, x):
+        changed = acc["state"].isNull() | (F.abs(acc["state"] - x["mtime"]) > F.lit(tolerance_s))
+        entry = F.struct(x["listed_at"].alias("listed_at"), x["mtime"].alias("mtime"), x["ok"].alias("ok"),
+                         x["version"].alias("version"), x["layer"].alias("layer"), changed.alias("changed"))
+        state = F.when(changed & x["ok"], x["mtime"]).otherwise(acc["state"])
+        return F.struct(state.alias("state"), F.concat(acc["out"], F.array(entry)).alias("out"))
+
+    folded = per_path.select("path", F.aggregate("runs", init, step)["out"].alias("out"))
+    return folded.select("path", F.inline("out"))
+
+
+def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH) -> None:
+    """Apply every listing run of ``listing`` to the store in one pass.
+
+    Gives the same tables as applying the runs one by one with
+    :func:`sync_run`: per key, the row from the latest run that changed it
+    wins (within a run, the greatest (mtime, path)); the file state takes the
+    last cleanly read changed version of each path. Each distinct file
+    version is parsed once, however many runs list it.
+    """
+    entries = scan_layers(listing.dropDuplicates(["listed_at", "path"]), max_depth,
+                          keep=["content", "listed_at"], latest=False)
+    entries = entries.withColumn("version", F.when(F.col("content").isNotNull(), F.xxhash64("content")))
+    versions = read_manifests(entries.dropDuplicates(["path", "version"]).select("layer", "path", "version", "content"))
+    versions = versions.select("layer", "path", "version", "error", "manifest").persist()
+    try:
+        state = _table(store, "scan_state")
+        history = (entries.select("path", "listed_at", "mtime", "version", "layer")
+                   .join(versions.select("path", "version", F.col("error").isNull().alias("ok")),
+                         ["path", "version"], "left")
+                   .join(state.select("path", F.col("mtime").alias("cached_mtime")), "path", "left")
+                   .withColumn("ok", F.coalesce("ok", F.lit(False))))
+        changes = _fold_history(history).where(F.col("changed")).persist()
+        if not changes.take(1):
+            return
+        read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("run_at"), "mtime")
+                .join(versions.drop("layer"), ["path", "version"]))
+        by_run = [F.col("run_at"), F.col("mtime"), F.col("source_path")]
+        batch = ManifestBatch(
+            keep_last(manifest_sessions(read), SESSION_KEYS, by_run),
+            keep_last(manifest_cameras(read), SESSION_KEYS + ["camera_key"], by_run),
+            keep_last(manifest_trackers(read), SESSION_KEYS + ["tracker_key"], by_run))
+
+        def stamped(df: DataFrame) -> DataFrame:
+            return df.withColumn("synced_at", F.col("run_at")).drop("run_at")
+
+        merged = {
+            "sessions": upsert(_table(store, "sessions"), stamped(batch.sessions), SESSION_KEYS),
+            "cameras": upsert(_table(store, "cameras"), stamped(batch.cameras), SESSION_KEYS + ["camera_key"]),
+            "trackers": upsert(_table(store, "trackers"), stamped(batch.trackers), SESSION_KEYS + ["tracker_key"]),
+            "sync_report": _table(store, "sync_report").unionByName(_replay_report(entries, changes, read)),
+        }
+        store.write(merged)
+        latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
+                           ["path"], [F.col("synced_at")])
+        store.write({"scan_state": upsert(state, latest, ["path"])})
+    finally:
+        versions.unpersist()
+
+
+def _replay_report(entries: DataFrame, changes: DataFrame, read: DataFrame) -> DataFrame:
+    """Per run and layer: files listed, changed, skipped, unreadable, and distinct keys written."""
+    files = entries.groupBy("listed_at", "layer").agg(F.count_distinct("path").alias("files"))
+    ch = changes.groupBy("listed_at", "layer").agg(F.count(F.lit(1)).alias("changed"),
+                                                    F.count_if(~F.col("ok")).alias("unreadable"))
+
+    def keys(flat: DataFrame, key: list[str], name: str) -> DataFrame:
+        return flat.groupBy(F.col("run_at").alias("listed_at"), "layer").agg(F.count_distinct(*key).alias(name))
+
+    out = (files.join(ch, ["listed_at", "layer"], "left")
+           .join(keys(manifest_sessions(read), ["session_id"], "sessions"), ["listed_at", "layer"], "left")
+           .join(keys(manifest_cameras(read), ["session_id", "camera_key"], "cameras"), ["listed_at", "layer"], "left")
+           .join(keys(manifest_trackers(read), ["session_id", "tracker_key"], "trackers"), ["listed_at", "layer"],
+                 "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select("listed_at", "layer", "files", F.coalesce("changed", zero).alias("changed"),
+                      (F.col("files") - F.coalesce("changed", zero)).alias("skipped"),
+                      *[F.coalesce(c, zero).cast("bigint").alias(c)
+                        for c in ("unreadable", "sessions", "cameras", "trackers")])
+
+
 def listing_runs(listing: DataFrame) -> list:
     """The distinct listing-run times, in order (one small row per run)."""
     return [r[0] for r in listing.select("listed_at").distinct().orderBy("listed_at").collect()]
@@ -141,11 +238,10 @@ def init_state(store: TableStore, scan_cache: DataFrame | None) -> None:
 
 def sync_manifests(spark: SparkSession, listing: DataFrame, store: TableStore,
                    scan_cache: DataFrame | None = None, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Run every listing run in order against the store; return the final sessions table."""
+    """Apply every listing run, in order, to the store; return the final sessions table."""
     ensure_conf(spark)
     init_state(store, scan_cache)
-    for listed_at in listing_runs(listing):
-        sync_run(store, listing.where(F.col("listed_at") == F.lit(listed_at)), listed_at, max_depth)
+    replay_runs(store, listing, max_depth)
     return _table(store, "sessions").select(*SESSION_COLUMNS)
 
 
