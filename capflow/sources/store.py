@@ -2,81 +2,60 @@
 
 Parquet has no in-place update, and a Spark job must never overwrite a
 folder it is reading. Each write therefore goes to a fresh version folder
-``<root>/<table>/v<seq>``; a commit record ``<root>/_commits/<seq>.json``
-then names the current version of one or more tables at once, so several
-tables are published together or not at all. Readers take the versions named
-by the newest commit record. Old versions stay until an operator prunes them.
+``<root>/<table>/v<seq>-<id>``; a commit record appended to the log table
+``<root>/_commits`` then names the current version of one or more tables at
+once, so several tables are published together or not at all. Readers take
+the versions named by the newest record. Old versions stay until an operator
+prunes them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMIT_SCHEMA = "seq bigint, tables string"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-        self._seq = self._last_commit_seq()
-
-    # -- commit log ---------------------------------------------------------
-    def _commit_dir(self):
-        return self._Path(f"{self.root}/_commits")
-
-    def _last_commit_seq(self) -> int:
-        path = self._commit_dir()
-        if not self._fs.exists(path):
-            return 0
-        names = [s.getPath().getName() for s in self._fs.listStatus(path)]
-        seqs = [int(n.split(".")[0]) for n in names if n.endswith(".json") and n.split(".")[0].isdigit()]
-        return max(seqs, default=0)
-
-    def _read_text(self, path) -> str:
-        stream = self._fs.open(path)
+        self._log = f"{self.root}/_commits"
+        self._seq, self._current = self._read_log()
+
+    def _read_log(self) -> tuple[int, dict[str, str]]:
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
+            last = self.spark.read.parquet(self._log).orderBy(F.col("seq").desc()).first()
+        except AnalysisException:
+            return 0, {}
+        return (0, {}) if last is None else (int(last.seq), json.loads(last.tables))
+
+    def refresh(self) -> None:
+        """Re-read the log, to see commits made by other writers."""
+        self._seq, self._current = self._read_log()
 
     def current(self) -> dict[str, str]:
         """Table name -> folder of its current version."""
-        if self._seq == 0:
-            return {}
-        path = self._Path(f"{self.root}/_commits/{self._seq:010d}.json")
-        return json.loads(self._read_text(path))
+        return dict(self._current)
 
     def exists(self, table: str) -> bool:
-        return table in self.current()
+        return table in self._current
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.current()[table])
+        return self.spark.read.parquet(self._current[table])
 
     def path(self, table: str) -> str | None:
-        return self.current().get(table)
+        return self._current.get(table)
 
-    # -- writes ---------------------------------------------------------------
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new, not yet published version of ``table``; return its folder."""
-        seq = self._seq + 1
-        folder = f"{self.root}/{table}/v{seq:010d}"
-        n = 0
-        while self._fs.exists(self._Path(folder)):
-            n += 1
-            folder = f"{self.root}/{table}/v{seq:010d}_{n}"
+        folder = f"{self.root}/{table}/v{self._seq + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -84,19 +63,12 @@ class TableStore:
         return folder
 
     def commit(self, versions: dict[str, str]) -> None:
-        """Publish the staged folders together by writing one new commit record."""
-        mapping = {**self.current(), **versions}
+        """Publish staged folders together by appending one record to the log."""
+        mapping = {**self._current, **versions}
         seq = self._seq + 1
-        target = self._Path(f"{self.root}/_commits/{seq:010d}.json")
-        tmp = self._Path(f"{self.root}/_commits/.{seq:010d}.json.tmp")
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(json.dumps(mapping, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, target):
-            raise RuntimeError(f"could not publish commit {seq} under {self.root}")
-        self._seq = seq
+        record = self.spark.createDataFrame([(seq, json.dumps(mapping, sort_keys=True))], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self._log)
+        self._seq, self._current = seq, mapping
 
     def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         """Stage every table (as concurrent Spark jobs), then publish them in one commit."""
