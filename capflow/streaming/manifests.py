@@ -1,10 +1,10 @@
 """Continuous manifest sync: each arriving listing run is merged as one sync run.
 
-Listing runs arrive as files of listing rows. ``foreachBatch`` hands every
-micro-batch to :func:`capflow.plans.sync.sync_run`, one run at a time in
-``listed_at`` order. The store records which runs are done, so a replayed
-micro-batch after a restart changes nothing, and the file state is always
-published after the data, as in the batch sync.
+Listing runs arrive as files of listing rows. ``foreachBatch`` applies the
+runs of every micro-batch in ``listed_at`` order with
+:func:`capflow.plans.sync.replay_runs`, exactly as the batch sync does. The
+store records which runs are done, so a replayed micro-batch after a restart
+changes nothing, and the file state is always published after the data.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ def _done_runs(store: TableStore) -> set:
 
 
 def merge_listing_batch(store: TableStore, batch: DataFrame, max_depth: int = sync.MAX_DEPTH) -> None:
-    """Apply every listing run of a micro-batch that the store has not applied yet."""
+    """Apply, in run order, every listing run of a micro-batch that the store has not applied yet."""
     done = _done_runs(store)
-    for listed_at in sync.listing_runs(batch):
-        if listed_at in done:
-            continue
-        sync.sync_run(store, batch.where(F.col("listed_at") == F.lit(listed_at)), listed_at, max_depth)
-        runs = store.spark.createDataFrame([(r,) for r in sorted(done | {listed_at})], "listed_at timestamp")
-        store.write({DONE_RUNS: runs})
-        done.add(listed_at)
+    pending = [r for r in sync.listing_runs(batch) if r not in done]
+    if not pending:
+        return
+    runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
+    sync.replay_runs(store, batch.join(runs, "listed_at", "left_semi"), max_depth)
+    record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
+    store.write({DONE_RUNS: record})
 
 
 def sync_manifests_stream(spark: SparkSession, listing_path: str, store: TableStore, checkpoint: str,

@@ -79,4 +79,8 @@ def test_stream_with_restart_equals_batch(spark, sf01, scratch):
     again = sync_manifests_stream(spark, source, store, ckpt, cache, available_now=True, max_files_per_trigger=1)
     again.awaitTermination()
     assert store.current() == before
+    # Losing the checkpoint replays every run; the store knows they are done.
+    replay = sync_manifests_stream(spark, source, store, os.path.join(scratch, "ckpt-new"), cache, available_now=True)
+    replay.awaitTermination()
+    assert store.current() == before
     _compare(store, _expected(sf01))
