@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capflow.functions.coerce import parse_iso_instant, text_to_double
-from capflow.functions.jsontext import (as_object_map, as_text, field, json_kind, with_parsed_json,
+from capflow.functions.jsontext import (as_text, field, json_kind, with_parsed_json,
                                         sanitize_json, truthy, try_cast, with_kinds)
 
 # Error codes of a manifest that cannot be used.

@@ -236,12 +236,39 @@ def init_state(store: TableStore, scan_cache: DataFrame | None) -> None:
         store.write({"scan_state": scan_cache.select(*STATE_COLUMNS)})
 
 
+DONE_RUNS = "synced_runs"
+
+
+def done_runs(store: TableStore) -> set:
+    """Listing runs already applied to the store (one small row per run)."""
+    if not store.exists(DONE_RUNS):
+        return set()
+    return {r[0] for r in store.read(DONE_RUNS).collect()}
+
+
+def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH) -> list:
+    """Apply, in run order, the listing runs the store has not applied yet; return them.
+
+    Runs are events: one applied before is never applied again, so repeating
+    a sync, or replaying a stream batch, changes nothing.
+    """
+    done = done_runs(store)
+    pending = [r for r in listing_runs(listing) if r not in done]
+    if not pending:
+        return []
+    runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
+    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth)
+    record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
+    store.write({DONE_RUNS: record})
+    return pending
+
+
 def sync_manifests(spark: SparkSession, listing: DataFrame, store: TableStore,
                    scan_cache: DataFrame | None = None, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Apply every listing run, in order, to the store; return the final sessions table."""
+    """Apply every new listing run, in order, to the store; return the final sessions table."""
     ensure_conf(spark)
     init_state(store, scan_cache)
-    replay_runs(store, listing, max_depth)
+    apply_new_runs(store, listing, max_depth)
     return _table(store, "sessions").select(*SESSION_COLUMNS)
 
 

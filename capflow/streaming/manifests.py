@@ -10,7 +10,6 @@ changes nothing, and the file state is always published after the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from capflow.plans import sync
@@ -19,25 +18,9 @@ from capflow.sources.store import TableStore
 
 LISTING_SCHEMA = ("path string, listed_at timestamp, layer string, mtime double, size_bytes bigint, "
                   "content string")
-DONE_RUNS = "synced_runs"
-
-
-def _done_runs(store: TableStore) -> set:
-    if not store.exists(DONE_RUNS):
-        return set()
-    return {r[0] for r in store.read(DONE_RUNS).collect()}
-
-
 def merge_listing_batch(store: TableStore, batch: DataFrame, max_depth: int = sync.MAX_DEPTH) -> None:
     """Apply, in run order, every listing run of a micro-batch that the store has not applied yet."""
-    done = _done_runs(store)
-    pending = [r for r in sync.listing_runs(batch) if r not in done]
-    if not pending:
-        return
-    runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
-    sync.replay_runs(store, batch.join(runs, "listed_at", "left_semi"), max_depth)
-    record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
-    store.write({DONE_RUNS: record})
+    sync.apply_new_runs(store, batch, max_depth)
 
 
 def sync_manifests_stream(spark: SparkSession, listing_path: str, store: TableStore, checkpoint: str,

@@ -84,3 +84,15 @@ def test_stream_with_restart_equals_batch(spark, sf01, scratch):
     replay.awaitTermination()
     assert store.current() == before
     _compare(store, _expected(sf01))
+
+
+def test_refresh_twice_writes_no_manifest_change(spark, sf001):
+    from capflow.plans.refresh import capture_kpi_refresh
+    root = work_dir(spark, "test-refresh")
+    first = sorted(map(tuple, capture_kpi_refresh(spark, sf001, root).collect()))
+    store = TableStore(spark, root)
+    tables = {t: store.path(t) for t in ("sessions", "cameras", "trackers", "scan_state")}
+    second = sorted(map(tuple, capture_kpi_refresh(spark, sf001, root).collect()))
+    store.refresh()
+    assert first == second
+    assert {t: store.path(t) for t in tables} == tables
