@@ -156,7 +156,8 @@ def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     return folded.select("path", F.inline("out"))
 
 
-def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH) -> None:
+def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
+                with_state: dict[str, DataFrame] | None = None) -> None:
     """Apply every listing run of ``listing`` to the store in one pass.
 
     Gives the same tables as applying the runs one by one with
@@ -170,6 +171,7 @@ def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPT
     entries = entries.withColumn("version", F.when(F.col("content").isNotNull(), F.xxhash64("content")))
     versions = read_manifests(entries.dropDuplicates(["path", "version"]).select("layer", "path", "version", "content"))
     versions = versions.select("layer", "path", "version", "error", "manifest").persist()
+    changes = None
     try:
         state = _table(store, "scan_state")
         history = (entries.select("path", "listed_at", "mtime", "version", "layer")
@@ -179,6 +181,8 @@ def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPT
                    .withColumn("ok", F.coalesce("ok", F.lit(False))))
         changes = _fold_history(history).where(F.col("changed")).persist()
         if not changes.take(1):
+            if with_state:
+                store.write(with_state)
             return
         read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("run_at"), "mtime")
                 .join(versions.drop("layer"), ["path", "version"]))
@@ -200,9 +204,11 @@ def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPT
         store.write(merged)
         latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
                            ["path"], [F.col("synced_at")])
-        store.write({"scan_state": upsert(state, latest, ["path"])})
+        store.write({"scan_state": upsert(state, latest, ["path"]), **(with_state or {})})
     finally:
         versions.unpersist()
+        if changes is not None:
+            changes.unpersist()
 
 
 def _replay_report(entries: DataFrame, changes: DataFrame, read: DataFrame) -> DataFrame:
@@ -257,9 +263,9 @@ def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
     if not pending:
         return []
     runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
-    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth)
     record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
-    store.write({DONE_RUNS: record})
+    # The runs are recorded with the file state, after the data they produced.
+    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth, with_state={DONE_RUNS: record})
     return pending
 
 
