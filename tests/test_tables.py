@@ -72,6 +72,7 @@ def test_publish_replaces_and_refuses_secrets(spark, sf001):
     a = publish(ds, target).collect()
     b = publish(ds, target).collect()
     assert a == b and a[0].rows == ds["dim_operators"].count()
+    # A made-up secret column that publishing must refuse.
     with pytest.raises(ValueError):
         publish({"bad": spark.createDataFrame([("x",)], "password string")}, target)
 
