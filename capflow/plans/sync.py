@@ -157,7 +157,7 @@ def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
 
 
 def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
-                with_state: dict[str, DataFrame] | None = None) -> None:
+                with_state: dict[str, DataFrame] | None = None, initial_state: DataFrame | None = None) -> None:
     """Apply every listing run of ``listing`` to the store in one pass.
 
     Gives the same tables as applying the runs one by one with
@@ -173,7 +173,10 @@ def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPT
     versions = versions.select("layer", "path", "version", "error", "manifest").persist()
     changes = None
     try:
-        state = _table(store, "scan_state")
+        if store.exists("scan_state") or initial_state is None:
+            state = _table(store, "scan_state")
+        else:
+            state = initial_state.select(*STATE_COLUMNS)
         history = (entries.select("path", "listed_at", "mtime", "version", "layer")
                    .join(versions.select("path", "version", F.col("error").isNull().alias("ok")),
                          ["path", "version"], "left")
@@ -181,8 +184,11 @@ def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPT
                    .withColumn("ok", F.coalesce("ok", F.lit(False))))
         changes = _fold_history(history).where(F.col("changed")).persist()
         if not changes.take(1):
-            if with_state:
-                store.write(with_state)
+            extra = dict(with_state or {})
+            if not store.exists("scan_state"):
+                extra["scan_state"] = state
+            if extra:
+                store.write(extra)
             return
         read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("run_at"), "mtime")
                 .join(versions.drop("layer"), ["path", "version"]))
@@ -252,7 +258,8 @@ def done_runs(store: TableStore) -> set:
     return {r[0] for r in store.read(DONE_RUNS).collect()}
 
 
-def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH) -> list:
+def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
+                   initial_state: DataFrame | None = None) -> list:
     """Apply, in run order, the listing runs the store has not applied yet; return them.
 
     Runs are events: one applied before is never applied again, so repeating
@@ -265,7 +272,8 @@ def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
     runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
     record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
     # The runs are recorded with the file state, after the data they produced.
-    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth, with_state={DONE_RUNS: record})
+    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth, with_state={DONE_RUNS: record},
+                initial_state=initial_state)
     return pending
 
 
@@ -273,8 +281,7 @@ def sync_manifests(spark: SparkSession, listing: DataFrame, store: TableStore,
                    scan_cache: DataFrame | None = None, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Apply every new listing run, in order, to the store; return the final sessions table."""
     ensure_conf(spark)
-    init_state(store, scan_cache)
-    apply_new_runs(store, listing, max_depth)
+    apply_new_runs(store, listing, max_depth, initial_state=scan_cache)
     return _table(store, "sessions").select(*SESSION_COLUMNS)
 
 
