@@ -16,15 +16,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capflow.functions.jsontext import sanitize_json
 from capflow.operators import bi, catalog, documents as docops, manifests, telemetry
 from capflow.operators.merge import keep_last, upsert
-from capflow.plans import sync
+from capflow.plans import publish, refresh, sync, telemetry_tables
 from capflow.plans.warehouse import Warehouse
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
 from capflow.sources.documents import COLLECTIONS, documents, read_documents as read_document_exports
 from capflow.sources.store import TableStore
 from capflow.sources.tables import read_table
+from capflow.streaming import documents as document_stream, manifests as manifest_stream
 
 STAGING_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -212,7 +214,6 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sanitize_manifest_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    from capflow.functions.jsontext import sanitize_json
     rows = _listing(spark, data_dir).dropDuplicates(["path", "listed_at"])
     return rows.select("path", "listed_at", sanitize_json(F.col("content")).alias("clean"))
 
@@ -310,8 +311,7 @@ def manifest_read_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_kpi_refresh(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    from capflow.plans.refresh import capture_kpi_refresh as refresh
-    return refresh(spark, data_dir, work_dir(spark, "refresh"), now)
+    return refresh.capture_kpi_refresh(spark, data_dir, work_dir(spark, "refresh"), now)
 
 
 # -- manifest exploration ---------------------------------------------------------------
@@ -447,8 +447,7 @@ def session_detail(spark: SparkSession, data_dir: str, session_id: str | None =
 # -- tables on storage ------------------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str, loaded: DataFrame | None = None) -> DataFrame:
-    from capflow.plans.telemetry_tables import load_telemetry as load
-    return load(spark, read_table(spark, data_dir, "root_entries"), _tracker(spark, data_dir),
+    return telemetry_tables.load_telemetry(spark, read_table(spark, data_dir, "root_entries"), _tracker(spark, data_dir),
                 _gripper(spark, data_dir), warehouse, loaded)
 
 
@@ -473,15 +472,13 @@ def bi_datasets(wh: Warehouse) -> dict[str, DataFrame]:
 
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load telemetry, then expose it and the BI datasets under stable names."""
-    from capflow.plans.telemetry_tables import register_tables as register
     warehouse = work_dir(spark, "telemetry")
     _load(spark, data_dir, warehouse)
-    return register(spark, warehouse, bi_datasets(Warehouse(spark, data_dir)))
+    return telemetry_tables.register_tables(spark, warehouse, bi_datasets(Warehouse(spark, data_dir)))
 
 
 def publish_bi_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    from capflow.plans.publish import publish
-    return publish(bi_datasets(Warehouse(spark, data_dir)), target or work_dir(spark, "published"))
+    return publish.publish(bi_datasets(Warehouse(spark, data_dir)), target or work_dir(spark, "published"))
 
 
 DEFAULT_ADHOC_SQL = ("SELECT session_id, COUNT(*) AS frames, MIN(timestamp) AS start_ts, MAX(timestamp) AS end_ts "
@@ -490,28 +487,26 @@ DEFAULT_ADHOC_SQL = ("SELECT session_id, COUNT(*) AS frames, MIN(timestamp) AS s
 
 def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:
     """Register the tables of ``data_dir`` and run a read-only statement over them."""
-    from capflow.plans.publish import adhoc_query as run
     register_tables(spark, data_dir)
-    return run(spark, sql, args)
+    return publish.adhoc_query(spark, sql, args)
 
 
 # -- streams ------------------------------------------------------------------------------
 
 def sync_manifests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous manifest sync over the listing table once to completion; return sessions."""
-    from capflow.streaming.manifests import sync_manifests_stream as start
     store = TableStore(spark, work_dir(spark, "stream-manifests"))
-    query = start(spark, data_dir, store, work_dir(spark, "stream-ckpt"), read_table(spark, data_dir, "scan_cache"),
-                  available_now=True, file_glob="manifest_files.parquet")
+    query = manifest_stream.sync_manifests_stream(spark, data_dir, store, work_dir(spark, "stream-ckpt"),
+                                                  read_table(spark, data_dir, "scan_cache"),
+                                                  available_now=True, file_glob="manifest_files.parquet")
     query.awaitTermination()
     return store.read("sessions").select(*sync.SESSION_COLUMNS)
 
 
 def sync_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous feed load over the feed export once to completion; return the staging table."""
-    from capflow.streaming.documents import TABLE, sync_documents_stream as start
     store = TableStore(spark, work_dir(spark, "stream-documents"))
-    query = start(spark, data_dir, store, work_dir(spark, "stream-ckpt"), available_now=True,
-                  file_glob="feed_docs.parquet")
+    query = document_stream.sync_documents_stream(spark, data_dir, store, work_dir(spark, "stream-ckpt"),
+                                                  available_now=True, file_glob="feed_docs.parquet")
     query.awaitTermination()
-    return store.read(TABLE)
+    return store.read(document_stream.TABLE)
