@@ -10,6 +10,9 @@ from capflow.llm.text import lower_ascii, window_hashes, words
 SHINGLE = 5
 #: A hash is kept if its highest bits are 0: one in 2 ** SCALE_BITS.
 SCALE_BITS = 3
+QUANTILES = 128
+#: Rows that a range of successive documents should hold.
+RANGE_ROWS = 10_000
 
 
 def sketch(shingles: Column, hashes: Column) -> Column:
@@ -46,18 +49,32 @@ def as_text(sketch_column: Column) -> Column:
     return F.array_join(F.transform(sketch_column, lambda h: F.lower(F.hex(h))), " ")
 
 
-def with_next(rows: DataFrame, order: str, tie: str, column: str, name: str, parts: int) -> DataFrame:
+def order_range(rows: DataFrame, order: str) -> Column:
+    """A number for ranges of a numeric column that ascends with it and holds some thousand rows each.
+
+    The column is cut at its quantiles, and each part into pieces of equal
+    width. There are at most QUANTILES * QUANTILES ranges.
+    """
+    edges = rows.approxQuantile(order, [i / QUANTILES for i in range(QUANTILES + 1)], 0.1 / QUANTILES)
+    edges = sorted(set(edges))
+    if len(edges) < 2:
+        return F.lit(0).cast("long")
+    pieces = min(QUANTILES, 1 + rows.count() // (RANGE_ROWS * QUANTILES))
+    above = F.size(F.filter(F.array(*map(F.lit, edges)), lambda c: c <= F.col(order)))
+    part = F.least(F.greatest(above, F.lit(1)), F.lit(len(edges) - 1))
+    low, high = (F.get(F.array(*map(F.lit, edges)), part - k) for k in (1, 0))
+    piece = F.floor((F.col(order) - low) / (high - low) * pieces)
+    piece = F.least(F.greatest(piece, F.lit(0)), F.lit(pieces - 1))
+    return F.coalesce(part * pieces + piece, F.lit(0)).cast("long")
+
+
+def with_next(rows: DataFrame, order: str, tie: str, column: str, name: str) -> DataFrame:
     """Add the `column` of the next row in ascending order; the last row gets that of the first.
 
-    The order column is cut into ranges of about equal size. A range's first
-    row is also sent to the range before it, so that every row meets its
-    successor there and no row is shuffled twice.
+    A range's first row is also sent to the range before it, so that every row
+    meets its successor there and no row is shuffled twice.
     """
-    cuts = sorted(set(rows.approxQuantile(order, [i / parts for i in range(1, parts)], 0.1 / parts)))
-    cut = F.lit(0)
-    if cuts:
-        cut = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col(order)))
-    ranged = rows.withColumn("_range", F.when(F.col(order).isNull(), 0).otherwise(cut))
+    ranged = rows.withColumn("_range", order_range(rows, order))
     place = F.struct(F.col(order).isNotNull().alias("there"), F.col(order).alias("order"), F.col(tie).alias("tie"))
     firsts = ranged.groupBy("_range").agg(F.min(place).alias("_first"))
     ahead = Window.orderBy("_range")
@@ -75,7 +92,7 @@ def with_next(rows: DataFrame, order: str, tie: str, column: str, name: str, par
             .drop("_sent", "_range", "_of", "_first", "_before"))
 
 
-def fingerprint_documents(docs: DataFrame, parts: int = 200) -> DataFrame:
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and an edited copy of it that ends like the next document begins.
 
     In the edited text, the last quarter of the code points gives way to as
@@ -87,7 +104,7 @@ def fingerprint_documents(docs: DataFrame, parts: int = 200) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     rows = with_sketch(rows, "text", "own").withColumn("both", F.struct("text", "own"))
-    following = with_next(rows, "doc_id", "tie", "both", "next", parts)
+    following = with_next(rows, "doc_id", "tie", "both", "next")
     n = F.length("text")
     tail = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next.text", F.lit(1), tail))

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.llm import fingerprints, licenses, mixing, quality, sharding
+from capflow.llm import fingerprints, licenses, linededup, mixing, packing, quality, sharding, warc
+from capflow.session import work_dir
 from capflow.sources.tables import read_table
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file that packing uses, in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and report the capture of each page."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, "2026-01-01T00:00:00Z")
+    captures = warc.assemble_captures(warc.read_records(spark, path))
+    size = warc.field(F.col("response.fields"), "Content-Length")
+    return captures.select(
+        warc.field(F.col("metadata.fields"), "page").cast("long").alias("page_id"), size.cast("long").alias("payload_bytes"),
+        F.regexp_replace("response.payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        warc.field(F.col("metadata.fields"), "refers-to-page").cast("long").alias("refers_to"))
+
+
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents out to 16 shards that differ by one row at most."""
     dealt = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=16)
@@ -36,3 +57,14 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint all documents, and compare each with an edited copy and with its successor."""
     return fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def dedup_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop shared lines from all documents but the newest one with them."""
+    return linededup.dedup_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "line_counts.n_lines", "line_counts.n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer())

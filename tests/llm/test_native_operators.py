@@ -162,7 +162,7 @@ def test_license_phrases_and_rules(spark, rows):
 
 def test_fingerprints(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = fingerprints.fingerprint_documents(docs, parts=5).collect()
+    found = fingerprints.fingerprint_documents(docs).collect()
     assert len(found) == len(rows)
     by_text = defaultdict(set)
     ordered = [r for r in rows if r[0] not in (None, 0)]
