@@ -19,34 +19,51 @@ LENGTH = 2048
 NEARLY_FULL = 16
 #: Bins that a task of a merging round takes as items.
 ROUND_ITEMS = 200_000
+#: Documents that are tokenised together.
+DOCUMENTS = 500
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
-
-
 class ChunkTokenizer:
     """Token ids of texts, with the ids of each chunk between ASCII white space looked up once.
 
-    This holds for tokenizers that split at white space and drop it.
+    This needs a tokenizer that splits at white space and drops it. At most
+    `most` chunks are remembered.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
-        self.tokenizer, self.known, self.most = load_tokenizer(path), {}, most
-
-    def ids(self, text: str) -> np.ndarray:
-        chunks = text.encode().split()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = list(dict.fromkeys(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch(list(map(bytes.decode, new)), add_special_tokens=False), strict=True):
+    def __init__(self, path: str, most: int = 1_000_000):
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.known: dict[bytes, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if ids("one \n two") != ids("one") + ids("two"):
+            raise ValueError(f"{path} keeps white space; only tokenizers that drop it are supported")
+        self.lower = ids("ABC Word") == ids("abc word")
+
+    def chunks(self, text: str) -> list[bytes]:
+        raw = text.encode()
+        # The names of special tokens keep their case.
+        return (raw.lower() if self.lower and b"<|" not in raw else raw).split()
+
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [self.chunks(text) for text in texts]
+        distinct = set().union(*split)
+        new = list(distinct - self.known.keys())
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = list(distinct)
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(
+                    list(map(bytes.decode, part)), add_special_tokens=False), strict=True):
                 self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        known = self.known
-        return np.frombuffer(b"".join([known[c] for c in chunks]), dtype="<u4")
+        for chunks in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def chunk_tokenizer(path: str) -> ChunkTokenizer:
+    """One for all tasks of a Python worker, which thereby share what they have looked up."""
+    return ChunkTokenizer(path)
 
 
 def best_fit(sizes: list[int], room: int) -> list[list[int]]:
@@ -74,18 +91,18 @@ def best_fit(sizes: list[int], room: int) -> list[list[int]]:
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """The pieces of each document: its ids, then the end id, cut only beyond `length`."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ChunkTokenizer(tokenizer)
+        chunks = chunk_tokenizer(tokenizer)
         end = np.array([end_id], dtype="<u4")
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.concatenate([chunks.ids(text.as_py() or ""), end])
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), chunks.ids(texts), strict=True):
+                ids = np.concatenate([found, end])
                 rows += [(doc_id, k, at, len(part := ids[at:at + length]), zlib.crc32(part.tobytes()))
                          for k, at in enumerate(range(0, len(ids), length))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE)
 
