@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.llm import fingerprints, licenses, linededup, mixing, packing, quality, sharding, warc
+from capflow.llm import fingerprints, jaccard, licenses, linededup, mixing, packing, quality, sharding, warc
 from capflow.session import work_dir
 from capflow.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def dedup_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer())
+
+
+def group_similar_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect all documents that share three quarters of their word shingles."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
