@@ -58,25 +58,32 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of a chunk, and the place of each text's first word (and the end).
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the first and the last byte of each word of a chunk.
 
-    Words are runs of bytes other than ASCII white space; A-Z count as a-z.
+    Words are runs of bytes other than ASCII white space within one text.
     """
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    inside = IN_WORD[data]
+    n, inside = len(data), IN_WORD[data]
     cut = np.zeros(n + 1, bool)
     cut[starts] = True
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:n]
     ends[:-1] &= ~inside[1:] | cut[1:n]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = powers(n)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def word_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each word between these places; A-Z count as a-z."""
+    up, down = powers(len(data))
     sums = np.cumsum(VALUE[data] * up, dtype=np.uint64)
-    before = np.where(begins > 0, sums[begins - 1], np.uint64(0))
-    return mixed((sums[ends] - before) * down[begins]), np.searchsorted(begins, starts)
+    before = np.where(begins > 0, sums[begins - 1], np.uint64(0)) if len(sums) else 0
+    return mixed((sums[ends] - before) * down[begins])
+
+
+def text_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a chunk, and the place of each text's first word (and the end)."""
+    begins, ends = word_bounds(data, starts)
+    return word_hashes(data, begins, ends), np.searchsorted(begins, starts)
 
 
 def shingles(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capflow.llm.components import components
-from capflow.llm.hashing import chunks, mixed, shingles, word_hashes
+from capflow.llm.hashing import chunks, mixed, shingles, text_words
 from capflow.llm.storage import store
 
 SHINGLE = 5
@@ -30,7 +30,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, starts in chunks(batch["text"]):
-                found, firsts = shingles(*word_hashes(data, starts), SHINGLE)
+                found, firsts = shingles(*text_words(data, starts), SHINGLE)
                 n = len(starts) - 1
                 some = np.flatnonzero(np.diff(firsts))
                 sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
@@ -169,7 +169,7 @@ def group_links(members: DataFrame) -> DataFrame:
 
         for batch in batches:
             for at, data, starts in chunks(batch["text"]):
-                words, firsts = shingles(*word_hashes(data, starts), SHINGLE)
+                words, firsts = shingles(*text_words(data, starts), SHINGLE)
                 rows = batch.slice(at, len(starts) - 1)
                 for i, (of, node) in enumerate(zip(rows["hub"].to_pylist(), rows["node"].to_pylist(), strict=True)):
                     if of != hub:
