@@ -13,7 +13,7 @@ from capflow.llm.hashing import VALUE, chunks, mixed, word_bounds, word_hashes
 from capflow.llm.storage import store
 
 #: Units of the recurrent state, classes of frequent words, and words in each of them.
-UNITS, CLASSES, CLASS_WORDS = 16, 64, 64
+UNITS, CLASSES, CLASS_WORDS = 16, 32, 64
 TOP = CLASSES * CLASS_WORDS
 #: Classes of the other words, by their last two bytes; a word's hash holds its class in the lowest bits.
 ENDINGS = 64
@@ -23,7 +23,7 @@ SMOOTHING = 0.1
 #: Words that every task holds with their counts; those of rarer words are joined.
 HELD_WORDS = 1 << 19
 #: Streams of text that are trained on side by side, steps that errors are carried back, and step size.
-STREAMS, STEPS, RATE = 256, 16, 0.05
+STREAMS, STEPS, RATE = 1024, 16, 0.1
 #: Each training document is read in one of so many rounds; after a round the tasks' models are averaged.
 ROUNDS = 4
 #: States for which outputs are computed together, and parts in which models are averaged.
@@ -114,10 +114,24 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
-    x -= np.log(np.exp(x).sum(axis=1, keepdims=True))
-    return x
+def exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row, in place, and their sum. States are within 1, so that no score is near overflow."""
+    np.exp(x, out=x)
+    return x, x @ np.ones((x.shape[1], 1), x.dtype)
+
+
+def log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chosen column's share in a softmax of each row."""
+    own = x[np.arange(len(x)), chosen]
+    return own - np.log(exponentials(x)[1][:, 0])
+
+
+def share_errors(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The softmax of each row, less 1 in the chosen column."""
+    shares, total = exponentials(x)
+    shares /= total
+    shares[np.arange(len(x)), chosen] -= 1
+    return shares
 
 
 class Model:
@@ -165,6 +179,10 @@ class Model:
         proposal = np.tanh(x[:, 2 * UNITS:] + (reset * state) @ u[:, 2 * UNITS:])
         return keep * (state - proposal) + proposal, reset, keep, proposal
 
+    @staticmethod
+    def class_of(symbols: np.ndarray) -> np.ndarray:
+        return np.where(symbols < TOP, symbols // CLASS_WORDS, symbols - TOP + CLASSES)
+
     def by_class(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The places of the words of each class of frequent words that occurs."""
         classes = symbols // CLASS_WORDS
@@ -175,11 +193,9 @@ class Model:
 
     def outputs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The log probability of each symbol after its state."""
-        of_class = log_softmax(states @ self.p["to_class"] + self.p["class_bias"])
-        found = of_class[np.arange(len(symbols)), np.where(symbols < TOP, symbols // CLASS_WORDS, symbols - TOP + CLASSES)]
+        found = log_share(states @ self.p["to_class"] + self.p["class_bias"], self.class_of(symbols))
         for c, rows in self.by_class(symbols):
-            in_class = log_softmax(states[rows] @ self.p["to_word"][c] + self.p["word_bias"][c])
-            found[rows] += in_class[np.arange(len(rows)), symbols[rows] % CLASS_WORDS]
+            found[rows] += log_share(states[rows] @ self.p["to_word"][c] + self.p["word_bias"][c], symbols[rows] % CLASS_WORDS)
         return found
 
     def score(self, symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -229,13 +245,11 @@ class Model:
     def learn_outputs(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Improve the outputs; returns the gradient of the states."""
         n = len(symbols)
-        error = np.exp(log_softmax(states @ self.p["to_class"] + self.p["class_bias"]))
-        error[np.arange(n), np.where(symbols < TOP, symbols // CLASS_WORDS, symbols - TOP + CLASSES)] -= 1
+        error = share_errors(states @ self.p["to_class"] + self.p["class_bias"], self.class_of(symbols))
         into = error @ self.p["to_class"].T
         for c, rows in self.by_class(symbols):
             own = states[rows]
-            wrong = np.exp(log_softmax(own @ self.p["to_word"][c] + self.p["word_bias"][c]))
-            wrong[np.arange(len(rows)), symbols[rows] % CLASS_WORDS] -= 1
+            wrong = share_errors(own @ self.p["to_word"][c] + self.p["word_bias"][c], symbols[rows] % CLASS_WORDS)
             into[rows] += wrong @ self.p["to_word"][c].T
             self.update("to_word", own.T @ wrong / n, c)
             self.update("word_bias", wrong.sum(axis=0, keepdims=True) / n, c)
@@ -247,13 +261,15 @@ class Model:
         """Carry the gradient of the states back through a window."""
         u = self.p["recurrent"]
         of_recurrent, of_inputs, later = np.zeros_like(u), [], 0
-        for before, (_, reset, keep, proposal), gradient in zip(past[::-1], steps[::-1], into[::-1], strict=True):
+        for read, before, (_, reset, keep, proposal), gradient in zip(
+                inputs[::-1], past[::-1], steps[::-1], into[::-1], strict=True):
             gradient = gradient + later
             of_proposal = gradient * (1 - keep) * (1 - proposal ** 2)
             of_reset_state = of_proposal @ u[:, 2 * UNITS:].T
             of_gates = np.concatenate([of_reset_state * before * reset * (1 - reset),
                                        gradient * (before - proposal) * keep * (1 - keep)], axis=1)
             later = gradient * keep + of_reset_state * reset + of_gates @ u[:, :2 * UNITS].T
+            later *= (read != END_SYMBOL)[:, None]
             of_recurrent[:, :2 * UNITS] += before.T @ of_gates
             of_recurrent[:, 2 * UNITS:] += (reset * before).T @ of_proposal
             of_inputs.append(np.concatenate([of_gates, of_proposal], axis=1))
@@ -278,14 +294,9 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, values: np.ndarray) ->
             yield pa.RecordBatch.from_arrays([pa.array(range(PIECES)), pa.array([n] * PIECES), pa.array(parts, pa.binary())],
                                              ["piece", "n", "total"])
 
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total = 0, 0.0
-        for batch in batches:
-            n += sum(batch["n"].to_pylist())
-            for part in batch["total"]:
-                total = total + np.frombuffer(part.as_buffer())
-        yield pa.RecordBatch.from_arrays([key[0:1][0].cast(pa.int64()) if isinstance(key[0], pa.Array) else pa.array([key[0].as_py()]),
-                                          pa.array([n]), pa.array([total.tobytes()], pa.binary())], ["piece", "n", "total"])
+    def add(copies: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer()) for part in copies["total"])
+        return pa.table({"piece": copies["piece"][:1], "n": [sum(copies["n"].to_pylist())], "total": [total.tobytes()]})
 
     schema = "piece long, n long, total binary"
     sums = sorted(docs.select("text").mapInArrow(train, schema).groupBy("piece").applyInArrow(add, schema).collect())

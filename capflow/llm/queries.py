@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.llm import fingerprints, jaccard, licenses, linededup, mixing, packing, quality, sharding, warc
+from capflow.llm import fingerprints, jaccard, licenses, linededup, lm, mixing, packing, quality, sharding, warc
 from capflow.session import work_dir
 from capflow.sources.tables import read_table
 
@@ -17,6 +17,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model that learns from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return lm.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read these back and report the capture of each page."""
     path = work_dir(spark, "archives")
