@@ -28,6 +28,8 @@ STREAMS, STEPS, RATE = 1024, 16, 0.1
 ROUNDS = 4
 #: States for which outputs are computed together, and parts in which models are averaged.
 OUTPUT_ROWS, PIECES = 1 << 15, 8
+#: Texts that a task holds as words at once.
+TEXTS = 4000
 
 
 def token_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +53,14 @@ def batch_tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *found]), np.concatenate(firsts)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word (as a hash) occurs in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             words, n = np.unique(batch_tokens(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
@@ -284,11 +290,10 @@ def train_round(docs: DataFrame, vocabulary: Vocabulary, values: np.ndarray) ->
     """Train a copy of the model in each task on its documents, and average the copies by their words."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n = Model(values.copy()), 0
-        for batch in batches:
+        for batch in sliced(batches):
             words = batch_tokens(batch)[0]
-            if len(words):
-                model.train(vocabulary.look_up(words)[0])
-                n += len(words)
+            model.train(vocabulary.look_up(words)[0])
+            n += len(words)
         if n:
             parts = [(part * n).tobytes() for part in np.array_split(model.values.astype(np.float64).ravel(), PIECES)]
             yield pa.RecordBatch.from_arrays([pa.array(range(PIECES)), pa.array([n] * PIECES), pa.array(parts, pa.binary())],
@@ -329,9 +334,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(values)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in sliced(batches):
             words, firsts = batch_tokens(batch)
             symbols, n = vocabulary.look_up(words)
             rare = n < 0
