@@ -204,7 +204,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = store(meets.join(sketches.select(F.col("row").alias("node"), "doc_id", "text_hash"), "node"), "groups")
     key = lambda: F.struct("doc_id", "text_hash")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(key().alias("of"), "text")
-    members = named.select(key().alias("is"), "hub", "node").join(texts, F.col("is").eqNullSafe(F.col("of")))
+    # The groups grow with the documents, so they are never broadcast.
+    members = texts.join(named.select(key().alias("is"), "hub", "node").hint("merge"), F.col("is").eqNullSafe(F.col("of")))
     links = group_links(members.repartition("hub").sortWithinPartitions("hub", "node"))
     roots = components(links)
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
