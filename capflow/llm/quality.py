@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capflow.llm.storage import store
-from capflow.llm.text import line_key, lines, window_hashes, without_spaces, words
+from capflow.llm.text import SPACES, line_key, lines, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -20,18 +22,24 @@ MAX_SHARE = 0.002
 MIN_UNRELATED = 0.5
 
 
-def repeated_words(hashes: Column) -> Column:
-    """Words in windows that occur twice or more, given the hashes of all windows of a text in order."""
+def with_repeated_words(df: DataFrame, windows: str, name: str) -> DataFrame:
+    """Add the number of words in windows that occur twice or more, given the hashes of all windows of a text in order.
+
+    Each step is a column of its own, so that it is computed once for each row.
+    """
+    hashes = F.col(windows)
     placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
-    shifted = [F.slice(placed, F.lit(1), F.size(placed) - 1), F.slice(placed, F.lit(2), F.size(placed) - 1)]
+    df = df.withColumn("_placed", F.when(F.size(hashes) > F.size(F.array_distinct(hashes)), placed))
+    after = F.slice("_placed", F.lit(2), F.size("_placed") - 1)
     # Neighbours in hash order with the same hash are repeats: both of their places count.
-    pairs = F.zip_with(*shifted, lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])))
+    pairs = F.zip_with("_placed", after, lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])))
     at = F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
+    df = df.withColumn("_at", F.when(F.col("_placed").isNotNull(), at))
     # Each window adds its words up to the start of the next repeated one.
-    following = F.concat(F.slice(at, F.lit(2), F.greatest(F.size(at) - 1, F.lit(0))), F.array(F.lit(2**31 - 1)))
-    covered = F.zip_with(at, following, lambda a, b: F.least(b - a, F.lit(WINDOW)))
+    following = F.concat(F.slice("_at", F.lit(2), F.size("_at") - 1), F.array(F.lit(2**31 - 1)))
+    covered = F.zip_with("_at", following, lambda a, b: F.least(b - a, F.lit(WINDOW)))
     total = F.aggregate(covered, F.lit(0).cast("long"), lambda s, x: s + x)
-    return F.when(F.size(hashes) > F.size(F.array_distinct(hashes)), total).otherwise(F.lit(0).cast("long"))
+    return df.withColumn(name, F.when(F.col("_at").isNotNull(), total).otherwise(F.lit(0).cast("long"))).drop("_placed", "_at")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -41,16 +49,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     `n_repeat_words`. A null text has no words.
     """
     text = F.coalesce("text", F.lit(""))
-    worded = F.filter(lines(text), lambda line: F.length(without_spaces(line)) > 0)
-    hashed = (docs.withColumn("_hashes", F.transform(words(text), lambda w: F.xxhash64(w)))
-              .withColumn("_windows", window_hashes(F.col("_hashes"), WINDOW)))
-    measured = hashed.withColumns({
+    worded = F.filter(lines(text), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    plain = reduce(lambda t, symbol: F.replace(t, F.lit(symbol), F.lit("")), SYMBOLS, text)
+    hashed = (docs.withColumn("_words", words(text)).withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
+              .withColumn("_windows", window_hashes(F.col("_hashes"), WINDOW)).withColumn("_worded", worded))
+    measured = with_repeated_words(hashed, "_windows", "n_repeat_words").withColumns({
         "n_words": F.size("_hashes").cast("long"),
-        "word_chars": F.length(without_spaces(text)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": (F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_windows")),
-    }).drop("_hashes", "_windows")
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(plain)).cast("long"),
+        "n_dup_lines": (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"),
+    }).drop("_words", "_hashes", "_windows", "_worded")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 

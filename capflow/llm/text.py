@@ -30,10 +30,6 @@ def lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def without_spaces(text: Column) -> Column:
-    return F.translate(text, SPACES, "")
-
-
 def line_key(line: Column) -> Column:
     """A line without surrounding white space, in lower case."""
     return lower_ascii(F.btrim(line, F.lit(SPACES)))
