@@ -89,6 +89,10 @@ def parse_iso_instant(text: Column) -> Column:
     return F.when(matched, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
+# Epoch milliseconds of the years 1 to 9999.
+MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def extended_date(value: Column, kind: Column | None = None) -> Column:
     """The instant of an extended-JSON ``{"$date": ...}`` value, else NULL.
 
@@ -101,7 +105,7 @@ def extended_date(value: Column, kind: Column | None = None) -> Column:
                     try_cast(F.try_variant_get(inner, "$['$numberLong']", "string"), "bigint")))
     return (F.when(_kind(value, kind) != "object", F.lit(None).cast("timestamp"))
             .when(inner_kind == "string", parse_iso_instant(F.try_variant_get(inner, "$", "string")))
-            .otherwise(F.timestamp_millis(millis)))
+            .when(millis.between(*MILLIS_RANGE), F.timestamp_millis(millis)))
 
 
 def as_date(value: Column, kind: Column | None = None) -> Column:

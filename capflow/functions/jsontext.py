@@ -12,44 +12,45 @@ in the JVM, so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One JSON string literal, escapes included.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A number literal whose magnitude is certainly beyond the double range:
-# a non-zero leading digit with an exponent of at least 309, or an integer
-# of more than 309 digits.
-_OVERFLOW = (r'-?[1-9][0-9]*+(?:\.[0-9]++)?[eE]\+?0*+(?:309|3[1-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3,})(?![0-9])'
-             r'|-?[1-9][0-9]{309,}(?![0-9.eE])')
-# Group 1 is the text before the next non-finite literal, made of whole
-# string literals, runs of ordinary characters, and single characters that
-# may start a literal; the units never overlap, so matching is linear. A
-# string that is never closed stops the scan, so text after it is left alone.
-_NON_FINITE = (r'\G((?:' + _STRING + r'|[^"NI0-9\-]++|[NI0-9\-])*?)'
-               r'(?<![0-9A-Za-z_.+\-])(?:NaN|-?Infinity|' + _OVERFLOW + r')')
+# The parts of JSON text: a string (or an unclosed one up to the end), a
+# literal that may be non-finite, a run of other characters, or one character
+# of a broken text. No part backtracks, so long texts need no deep stack.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+(?:"|$)|-?Infinity|NaN|-?[0-9][0-9.eE+\-]*+|[^"NI0-9\-]++|.'
+# Texts without a match need no cleaning: only a large exponent or a very long number can overflow.
+_SUSPICIOUS = r"NaN|Infinity|[0-9.][eE]\+?[0-9]{2}|[0-9]{300}"
 
 
 def sanitize_json(text: Column) -> Column:
-    """Replace NaN, ±Infinity and overflowing number literals outside strings by ``null``."""
-    return F.regexp_replace(text, F.lit(_NON_FINITE), F.lit("$1null"))
+    """Replace NaN, ±Infinity and number literals beyond the double range outside strings by ``null``."""
+    def finite(token: Column) -> Column:
+        number = token.rlike("^-?[0-9]") & (F.abs(token.try_cast("double")) == F.lit(float("inf")))
+        return F.when(token.isin("NaN", "Infinity", "-Infinity") | F.coalesce(number, F.lit(False)), F.lit("null")).otherwise(token)
+
+    clean = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), finite), "")
+    return F.when(text.rlike(_SUSPICIOUS), clean).otherwise(text)
 
 
 def with_parsed_json(df: DataFrame, clean: Column, value_col: str, ok_col: str) -> DataFrame:
     """Parse sanitized text holding exactly one JSON value, once per row.
 
     Adds ``value_col`` (the value as a variant, NULL when the text is not
-    one JSON value) and ``ok_col``. The text is parsed inside ``[text,0]`` so
-    that trailing text after the value breaks the parse instead of being
-    ignored. The parse runs inside a generator, which the optimizer does not
+    one JSON value) and ``ok_col``. The text is parsed inside ``[text,"mark"]``
+    with a random mark, so that trailing text after the value breaks the parse
+    instead of being ignored. The parse runs inside a generator, which the optimizer does not
     inline into later filters and projections, so each row is parsed once
     however often its value is used.
     """
-    w = F.try_parse_json(F.concat(F.lit("["), clean, F.lit(",0]")))
+    mark = uuid.uuid4().hex
+    w = F.try_parse_json(F.concat(F.lit("["), clean, F.lit(f',"{mark}"]')))
     parsed = df.select("*", F.inline(F.array(F.struct(w.alias("_wrapped")))))
     wrapped = F.col("_wrapped")
     ok = (wrapped.isNotNull()
-          & (F.try_variant_get(wrapped, "$[1]", "int") == F.lit(0))
+          & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(mark))
           & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return (parsed.withColumn(ok_col, F.coalesce(ok, F.lit(False)))
             .withColumn(value_col, F.when(F.col(ok_col), F.try_variant_get(wrapped, "$[0]", "variant")))
@@ -86,11 +87,6 @@ def json_kind(value: Column) -> Column:
             .otherwise("number"))
 
 
-def compact_json(value: Column) -> Column:
-    """Compact JSON text of a variant: no spaces, keys sorted, integral numbers without fraction."""
-    return F.to_json(value)
-
-
 def as_text(value: Column, kind: Column | None = None) -> Column:
     """Strings unchanged, other non-null JSON values as compact JSON, null or absent as NULL."""
     kind = json_kind(value) if kind is None else kind

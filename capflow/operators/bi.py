@@ -137,7 +137,7 @@ def sync_latency(full: DataFrame) -> DataFrame:
 
 def one_layer_per_session(full: DataFrame) -> DataFrame:
     """Keep the sessions_full row of the first layer present in gold, silver, bronze, inbox order."""
-    rank = F.lit(len(LAYER_PREFERENCE))
+    rank = F.lit(-1)  # an unknown layer comes after all others
     for i, layer in enumerate(reversed(LAYER_PREFERENCE)):
         rank = F.when(F.col("layer") == layer, F.lit(i)).otherwise(rank)
     return keep_last(full.withColumn("_layer_rank", rank), ["session_id"],

@@ -7,6 +7,7 @@ session; pairs loaded before are never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataF
                    warehouse: str, loaded: DataFrame | None = None, root: str = "/data/sessions") -> DataFrame:
     """Append new (session, table) pairs to three session-partitioned tables; report each pair.
 
-    ``loaded`` holds the (session_id, table_name) pairs loaded before. Status
-    is loaded, already_loaded or missing; rows counts the lines written.
+    ``loaded`` holds the (session_id, table_name) pairs loaded before, by
+    default those that the tables of ``warehouse`` hold. Status is loaded, already_loaded or missing; rows counts the lines written.
     """
     sessions = require_rows(discover_sessions(entries, root), "session folder")
     listed = (entries.where(~F.col("is_dir")).select(F.col("parent"), F.col("name"))
@@ -44,7 +45,7 @@ def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataF
     pairs = pairs.join(listed.where(F.col("parent") == F.concat(F.lit(root.rstrip("/") + "/"), F.col("session_id")))
                        .drop("parent"), ["session_id", "table_name"], "left")
     if loaded is None:
-        loaded = spark.createDataFrame([], "session_id string, table_name string")
+        loaded = loaded_pairs(spark, warehouse)
     pairs = pairs.join(loaded.select("session_id", "table_name").distinct().withColumn("before", F.lit(True)),
                        ["session_id", "table_name"], "left")
     status = (F.when(F.col("before"), F.lit("already_loaded"))
@@ -88,7 +89,9 @@ def loaded_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
         path = f"{warehouse.rstrip('/')}/{table}"
         try:
             df = spark.read.parquet(path).select("session_id").distinct()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             continue
         parts.append(df.withColumn("table_name", F.lit(table)))
     if not parts:

@@ -84,3 +84,19 @@ def test_truthiness_and_kinds(spark):
     assert _typed(spark, docs, truthy) == [True, False, False, False, False, False, True, True, True]
     assert _typed(spark, docs, json_kind) == ["string", "number", "null", "string", "array", "object", "array",
                                               "number", "boolean"]
+
+
+def test_long_and_overflowing_manifests(spark):
+    numbers = "[" + ",".join(str(i / 7) for i in range(60_000)) + "]"
+    texts = [f'{{"a":{numbers},"b":NaN}}', '{"a":10e308,"b":[1.8e308,-1.8e308,1.7e308],"c":"1e999"}', '{"a":1},0] junk',
+             '{"a": "unclosed NaN']
+    rows = read_manifests(spark.createDataFrame([(t,) for t in texts], "content string")).select("error", "metadata_json").collect()
+    assert [r.error for r in rows] == [None, None, "invalid_json", "invalid_json"]
+    first = json.loads(rows[0].metadata_json)
+    assert len(first["a"]) == 60_000 and first["b"] is None
+    assert json.loads(rows[1].metadata_json) == {"a": None, "b": [None, None, 1.7e308], "c": "1e999"}
+
+
+def test_dates_out_of_range_are_null(spark):
+    docs = ['{"$date": 9223372036854775807}', '{"$date": {"$numberLong": "-9223372036854775808"}}', '{"$date": 0}']
+    assert [v and v.year for v in _typed(spark, docs, coerce.as_timestamp)] == [None, None, 1970]

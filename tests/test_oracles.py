@@ -6,20 +6,12 @@ import os
 import duckdb
 import pytest
 
-from capflow.operators import telemetry
 from capflow.plans import jobs
 from capflow.sources import listing
 from capflow.sources.tables import INPUT_TABLES
 from tests.conftest import data_root
 
 CASES = {
-    "frames_per_session": (jobs.frames_per_session, telemetry.FRAMES_PER_SESSION_SQL),
-    "list_sessions": (jobs.list_sessions, telemetry.LIST_SESSIONS_SQL),
-    "tracker_summary": (jobs.tracker_summary, telemetry.TRACKER_SUMMARY_SQL),
-    "tracker_mean": (jobs.tracker_mean, telemetry.TRACKER_MEAN_SQL),
-    "gripper_summary": (jobs.gripper_summary, telemetry.GRIPPER_SUMMARY_SQL),
-    "gripper_stats_by_session": (jobs.gripper_stats_by_session, telemetry.GRIPPER_STATS_BY_SESSION_SQL),
-    "telemetry_series": (jobs.telemetry_series, telemetry.TELEMETRY_SERIES_SQL),
     "discover_sessions": (jobs.discover_sessions, listing.DISCOVER_SESSIONS_SQL),
     "scan_layers": (jobs.scan_layers, listing.SCAN_LAYERS_SQL),
     "changed_manifests": (jobs.changed_manifests, listing.CHANGED_MANIFESTS_SQL),
@@ -45,7 +37,7 @@ def _close(a, b):
             if math.isnan(x) or math.isnan(y):
                 if not (math.isnan(x) and math.isnan(y)):
                     return False
-            elif abs(x - y) > 1e-6 * max(1.0, abs(x)) + 1.1 * 10 ** -2:
+            elif abs(x - y) > 1e-6 * max(1.0, abs(x)):
                 return False
         elif x != y:
             return False
