@@ -77,7 +77,7 @@ _SESSION_FIELDS = {
 
 # Columns of the input files carried through to flattened rows when present:
 # the file time, and the listing run a replay of several runs came from.
-CARRIED = ("mtime", "run_at")
+CARRIED = ("mtime", "synced_at")
 
 
 def _carried(df: DataFrame) -> list[str]:

@@ -25,7 +25,7 @@ from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
 from capflow.sources.documents import COLLECTIONS, documents, read_documents as read_document_exports
 from capflow.sources.store import TableStore
-from capflow.sources.tables import read_table
+from capflow.sources.tables import read_table, stream_path
 from capflow.streaming import documents as document_stream, manifests as manifest_stream
 
 STAGING_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -239,14 +239,14 @@ def _run_batches(spark: SparkSession, data_dir: str):
     """Flattened winners of the earliest and of the latest listing run, each taken alone."""
     ensure_conf(spark)
     files = _listing(spark, data_dir)
-    runs = sync.listing_runs(files)
+    first, last = files.agg(F.min("listed_at"), F.max("listed_at")).first()
 
     def batch(run):
         entries = files.where(F.col("listed_at") == F.lit(run)).dropDuplicates(["path"])
         listed = listing.scan_layers(entries, keep=["content"], latest=False)
         return sync.flatten_batch(manifests.read_manifests(listed))
 
-    return runs[0], batch(runs[0]), runs[-1], batch(runs[-1])
+    return first, batch(first), last, batch(last)
 
 
 def upsert_sessions(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -458,7 +458,7 @@ def load_telemetry(spark: SparkSession, data_dir: str, loaded: DataFrame | None
 
 def bi_datasets(wh: Warehouse) -> dict[str, DataFrame]:
     """The eleven BI datasets of a warehouse, by name."""
-    st = wh.staging()
+    st = wh.staging_tables()
     rollups = wh.rollups()
     return {
         "sessions": wh.synced("sessions"), "cameras": wh.synced("cameras"), "trackers": wh.synced("trackers"),
@@ -486,9 +486,19 @@ DEFAULT_ADHOC_SQL = ("SELECT session_id, COUNT(*) AS frames, MIN(timestamp) AS s
 
 
 def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:
-    """Register the tables of ``data_dir`` and run a read-only statement over them."""
-    register_tables(spark, data_dir)
-    return publish.adhoc_query(spark, sql, args)
+    """Run a read-only statement over the telemetry tables and BI datasets of ``data_dir``.
+
+    The names live in a session of their own, so statements over several data
+    folders never see each other's tables.
+    """
+    publish.require_read_only(sql)
+    session = ensure_conf(spark.newSession())
+    warehouse = work_dir(session, "telemetry")
+    _load(session, data_dir, warehouse)
+    tables = {name: session.read.parquet(f"{warehouse}/{name}") for name in telemetry_tables.TELEMETRY_FILES}
+    for name, df in (tables | bi_datasets(Warehouse(session, data_dir))).items():
+        df.createTempView(name)
+    return publish.adhoc_query(session, sql, args)
 
 
 # -- streams ------------------------------------------------------------------------------
@@ -496,17 +506,17 @@ def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL
 def sync_manifests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous manifest sync over the listing table once to completion; return sessions."""
     store = TableStore(spark, work_dir(spark, "stream-manifests"))
-    query = manifest_stream.sync_manifests_stream(spark, data_dir, store, work_dir(spark, "stream-ckpt"),
-                                                  read_table(spark, data_dir, "scan_cache"),
-                                                  available_now=True, file_glob="manifest_files.parquet")
+    query = manifest_stream.sync_manifests_stream(spark, stream_path(data_dir, "manifest_files"), store,
+                                                  work_dir(spark, "stream-ckpt"),
+                                                  read_table(spark, data_dir, "scan_cache"), available_now=True)
     query.awaitTermination()
-    return store.read("sessions").select(*sync.SESSION_COLUMNS)
+    return sync.synced_table(store, "sessions")
 
 
 def sync_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the continuous feed load over the feed export once to completion; return the staging table."""
     store = TableStore(spark, work_dir(spark, "stream-documents"))
-    query = document_stream.sync_documents_stream(spark, data_dir, store, work_dir(spark, "stream-ckpt"),
-                                                  available_now=True, file_glob="feed_docs.parquet")
+    query = document_stream.sync_documents_stream(spark, stream_path(data_dir, "feed_docs"), store,
+                                                  work_dir(spark, "stream-ckpt"), available_now=True)
     query.awaitTermination()
     return store.read(document_stream.TABLE)

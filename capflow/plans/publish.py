@@ -47,15 +47,22 @@ def is_read_only(sql: str | None) -> bool:
     return bool(match) and match.group(0).upper() in READ_ONLY_PREFIXES
 
 
-def adhoc_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Run a user's read-only statement over the registered tables; refuse anything else.
+def require_read_only(sql: str | None) -> None:
+    """Refuse an empty text or a statement that is not read-only.
 
     The check is on the leading keyword only: it is a guard against
-    accidental writes, not a sandbox. Values belong in ``args`` (named
-    parameters), never pasted into the text.
+    accidental writes, not a sandbox.
     """
     if not (sql or "").strip():
         raise ValueError("empty query")
     if not is_read_only(sql):
         raise ValueError("only SELECT, SHOW, DESCRIBE and EXPLAIN statements are allowed")
+
+
+def adhoc_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Run a user's read-only statement over the registered tables; refuse anything else.
+
+    Values belong in ``args`` (named parameters), never pasted into the text.
+    """
+    require_read_only(sql)
     return spark.sql(sql, args or None)

@@ -25,7 +25,7 @@ def capture_kpi_refresh(spark: SparkSession, data_dir: str, root: str, now=None)
                         read_table(spark, data_dir, "scan_cache"))
     sync.sync_documents(spark, *[read_table(spark, data_dir, n) for n in ("feed_docs", "stats_docs", "operator_docs")],
                         store, now)
-    full = bi.sessions_full(store.read("sessions"), store.read("cameras"), store.read("trackers"))
+    full = bi.sessions_full(*[sync.synced_table(store, name) for name in ("sessions", "cameras", "trackers")])
     store.write({"fact_capture_sessions": bi.fact_capture_sessions(
         store.read("feed_sessions"), store.read("session_stats"), store.read("operators"), full)})
     fact = store.read("fact_capture_sessions")

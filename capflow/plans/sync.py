@@ -1,9 +1,9 @@
 """Manifest and document sync into keyed tables of a :class:`TableStore`.
 
-Manifest sync is incremental: each listing run is compared with the file
-state, only changed files are read, and their rows replace the stored rows by
-key. Data tables are published first and the file state last, so a crash
-between the two only repeats work on the next run.
+Manifest sync is incremental: listings are compared with the file state, only
+changed files are read, and their rows replace the stored rows by key. Data
+tables are written first and the file state last, and one commit publishes
+them together.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ SESSION_COLUMNS = ["layer", "session_id", "source_path", "scenario", "start_time
 SESSION_KEYS = ["layer", "session_id"]
 CAMERA_COLUMNS = ["layer", "session_id", "camera_key", "name", "position", "serial", "synced_at"]
 TRACKER_COLUMNS = ["layer", "session_id", "tracker_key", "serial", "model", "synced_at"]
+TABLE_KEYS = {"sessions": SESSION_KEYS, "cameras": SESSION_KEYS + ["camera_key"],
+              "trackers": SESSION_KEYS + ["tracker_key"]}
+# The stored tables also keep the file each row came from, to rank rows of one run.
+PUBLISHED_COLUMNS = {"sessions": SESSION_COLUMNS, "cameras": CAMERA_COLUMNS, "trackers": TRACKER_COLUMNS}
+TOLERANCE_S = 1.0
 STATE_COLUMNS = ["path", "mtime", "synced_at"]
 REPORT_COLUMNS = ["listed_at", "layer", "files", "changed", "skipped", "unreadable", "sessions", "cameras",
                   "trackers"]
@@ -34,12 +39,14 @@ REPORT_COLUMNS = ["listed_at", "layer", "files", "changed", "skipped", "unreadab
 EMPTY_SCHEMAS = {
     "sessions": "layer string, session_id string, source_path string, scenario string, start_time timestamp, "
                 "end_time timestamp, trigger_time timestamp, duration_seconds double, failed boolean, "
-                "video_width int, video_height int, video_fps double, synced_at timestamp, metadata_json string",
+                "video_width int, video_height int, video_fps double, synced_at timestamp, metadata_json string, "
+                "mtime double",
     "cameras": "layer string, session_id string, camera_key string, name string, position string, "
-               "serial string, synced_at timestamp",
+               "serial string, synced_at timestamp, source_path string, mtime double",
     "trackers": "layer string, session_id string, tracker_key string, serial string, model string, "
-                "synced_at timestamp",
+                "synced_at timestamp, source_path string, mtime double",
     "scan_state": "path string, mtime double, synced_at timestamp",
+    "last_listed": "path string, listed_at timestamp",
     "sync_report": "listed_at timestamp, layer string, files bigint, changed bigint, skipped bigint, "
                    "unreadable bigint, sessions bigint, cameras bigint, trackers bigint",
 }
@@ -71,64 +78,6 @@ def flatten_batch(parsed: DataFrame) -> ManifestBatch:
     return ManifestBatch(sessions, cameras, trackers)
 
 
-def merge_batch(store: TableStore, batch: ManifestBatch, now: Column) -> dict[str, DataFrame]:
-    """Stored tables with the batch rows replacing theirs by key (nothing is deleted)."""
-    stamp = ("synced_at", now)
-    return {
-        "sessions": upsert(_table(store, "sessions"), batch.sessions, SESSION_KEYS, stamp),
-        "cameras": upsert(_table(store, "cameras"), batch.cameras, SESSION_KEYS + ["camera_key"], stamp),
-        "trackers": upsert(_table(store, "trackers"), batch.trackers, SESSION_KEYS + ["tracker_key"], stamp),
-    }
-
-
-def _report(listed_at, listed: DataFrame, parsed: DataFrame, batch: ManifestBatch) -> DataFrame:
-    files = listed.groupBy("layer").agg(F.count_distinct("path").alias("files"))
-    ch = parsed.groupBy("layer").agg(F.count(F.lit(1)).alias("changed"),
-                                     F.count("error").alias("unreadable"))
-    s = batch.sessions.groupBy("layer").agg(F.count(F.lit(1)).alias("sessions"))
-    c = batch.cameras.groupBy("layer").agg(F.count(F.lit(1)).alias("cameras"))
-    t = batch.trackers.groupBy("layer").agg(F.count(F.lit(1)).alias("trackers"))
-    out = files.join(ch, "layer", "left").join(s, "layer", "left").join(c, "layer", "left").join(t, "layer", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(F.lit(listed_at).cast("timestamp").alias("listed_at"), "layer", "files",
-                      F.coalesce("changed", zero).alias("changed"),
-                      (F.col("files") - F.coalesce("changed", zero)).alias("skipped"),
-                      *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("unreadable", "sessions", "cameras", "trackers")])
-
-
-def sync_run(store: TableStore, run_listing: DataFrame, listed_at, max_depth: int = MAX_DEPTH) -> bool:
-    """Sync one listing run into the store; returns whether any data table was written.
-
-    ``run_listing`` holds this run's entries (path, layer, mtime, content);
-    repeated entries of one path count once. A run without changed files
-    writes no data table, only its line of the sync report.
-    """
-    now = F.lit(listed_at).cast("timestamp")
-    listed = scan_layers(run_listing.dropDuplicates(["path"]), max_depth, keep=["content"], latest=False).persist()
-    state = _table(store, "scan_state")
-    changed = changed_files(listed, state)
-    # The changed batch feeds five outputs; keep it rather than re-reading the listing.
-    parsed = read_manifests(changed).persist()
-    batch = None
-    try:
-        if not parsed.take(1):
-            empty = flatten_batch(parsed)
-            store.write({"sync_report": _table(store, "sync_report").unionByName(
-                _report(listed_at, listed, parsed, empty))})
-            return False
-        batch = flatten_batch(parsed)
-        batch = ManifestBatch(batch.sessions.persist(), batch.cameras.persist(), batch.trackers.persist())
-        merged = merge_batch(store, batch, now)
-        merged["sync_report"] = _table(store, "sync_report").unionByName(_report(listed_at, listed, parsed, batch))
-        store.write(merged)
-        processed = parsed.where(F.col("error").isNull()).select("path", "mtime")
-        store.write({"scan_state": upsert(state, processed, ["path"], ("synced_at", now))})
-        return True
-    finally:
-        for df in (listed, parsed) + ((batch.sessions, batch.cameras, batch.trackers) if batch else ()):
-            df.unpersist()
-
-
 def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     """Decide, per path, in which listing runs the file counts as changed.
 
@@ -156,133 +105,118 @@ def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     return folded.select("path", F.inline("out"))
 
 
-def replay_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
-                with_state: dict[str, DataFrame] | None = None, initial_state: DataFrame | None = None) -> None:
-    """Apply every listing run of ``listing`` to the store in one pass.
+def _new_entries(store: TableStore, listing: DataFrame, state: DataFrame, max_depth: int) -> DataFrame:
+    """Listing entries not applied yet, without their texts, beside the file state of their path.
 
-    Gives the same tables as applying the runs one by one with
-    :func:`sync_run`: per key, the row from the latest run that changed it
-    wins (within a run, the greatest (mtime, path)); the file state takes the
-    last cleanly read changed version of each path. Each distinct file
-    version is parsed once, however many runs list it.
+    ``suspect`` marks every entry of a path that has no file state or was
+    listed with another file time: only these texts need reading.
+    """
+    heads = scan_layers(listing.dropDuplicates(["listed_at", "path"]).drop("content"), max_depth,
+                        keep=["listed_at"], latest=False)
+    applied = _table(store, "last_listed").select("path", F.col("listed_at").alias("applied_at"))
+    new = (heads.join(applied, "path", "left")
+           .where(F.col("applied_at").isNull() | (F.col("listed_at") > F.col("applied_at"))).drop("applied_at")
+           .join(state.select("path", F.col("mtime").alias("cached_mtime")), "path", "left"))
+    moved = F.col("cached_mtime").isNull() | (F.abs(F.col("mtime") - F.col("cached_mtime")) > TOLERANCE_S)
+    suspects = new.where(moved).select("path").distinct().withColumn("suspect", F.lit(True))
+    return new.join(suspects, "path", "left").withColumn("suspect", F.coalesce("suspect", F.lit(False)))
+
+
+def _latest_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored and new rows by key: the latest run wins, within a run the greatest (mtime, path)."""
+    rows = stored.unionByName(batch.select(*stored.columns))
+    return keep_last(rows, keys, [F.col("synced_at"), F.col("mtime"), F.col("source_path")])
+
+
+def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
+                   initial_state: DataFrame | None = None) -> None:
+    """Apply every listing entry that is newer than the last one applied for its path.
+
+    Gives the tables that applying the listing runs one by one gives, also
+    when a run arrives in parts: per key, the row from the latest run that
+    changed it wins; the file state takes the last cleanly read changed
+    version of each path. Texts of unchanged files are neither read nor
+    parsed, and each distinct version is parsed once, however many runs list
+    it. Data, report and file state are published in one commit, so a crash
+    leaves all of them as they were.
     """
-    entries = scan_layers(listing.dropDuplicates(["listed_at", "path"]), max_depth,
-                          keep=["content", "listed_at"], latest=False)
-    entries = entries.withColumn("version", F.when(F.col("content").isNotNull(), F.xxhash64("content")))
-    versions = read_manifests(entries.dropDuplicates(["path", "version"]).select("layer", "path", "version", "content"))
-    versions = versions.select("layer", "path", "version", "error", "manifest").persist()
-    changes = None
+    if store.exists("scan_state") or initial_state is None:
+        state = _table(store, "scan_state")
+    else:
+        state = initial_state.select(*STATE_COLUMNS)
+    entries = _new_entries(store, listing, state, max_depth).persist()
+    versions = changes = None
     try:
-        if store.exists("scan_state") or initial_state is None:
-            state = _table(store, "scan_state")
-        else:
-            state = initial_state.select(*STATE_COLUMNS)
-        history = (entries.select("path", "listed_at", "mtime", "version", "layer")
+        first_state = {} if store.exists("scan_state") else {"scan_state": state}
+        if entries.isEmpty():
+            if first_state:
+                store.write(first_state)
+            return
+        texts = (listing.select("path", "listed_at", "content")
+                 .join(entries.where("suspect").select("path", "listed_at", "layer"), ["path", "listed_at"])
+                 .withColumn("version", F.when(F.col("content").isNotNull(), F.xxhash64("content"))))
+        versions = read_manifests(texts.dropDuplicates(["path", "version"]).select("layer", "path", "version", "content"))
+        versions = versions.select("path", "version", "error", "manifest").persist()
+        history = (entries.where("suspect").drop("suspect")
+                   .join(texts.select("path", "listed_at", "version").distinct(), ["path", "listed_at"], "left")
                    .join(versions.select("path", "version", F.col("error").isNull().alias("ok")),
                          ["path", "version"], "left")
-                   .join(state.select("path", F.col("mtime").alias("cached_mtime")), "path", "left")
                    .withColumn("ok", F.coalesce("ok", F.lit(False))))
-        changes = _fold_history(history).where(F.col("changed")).persist()
-        if not changes.take(1):
-            extra = dict(with_state or {})
-            if not store.exists("scan_state"):
-                extra["scan_state"] = state
-            if extra:
-                store.write(extra)
-            return
-        read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("run_at"), "mtime")
-                .join(versions.drop("layer"), ["path", "version"]))
-        by_run = [F.col("run_at"), F.col("mtime"), F.col("source_path")]
-        batch = ManifestBatch(
-            keep_last(manifest_sessions(read), SESSION_KEYS, by_run),
-            keep_last(manifest_cameras(read), SESSION_KEYS + ["camera_key"], by_run),
-            keep_last(manifest_trackers(read), SESSION_KEYS + ["tracker_key"], by_run))
-
-        def stamped(df: DataFrame) -> DataFrame:
-            return df.withColumn("synced_at", F.col("run_at")).drop("run_at")
-
-        merged = {
-            "sessions": upsert(_table(store, "sessions"), stamped(batch.sessions), SESSION_KEYS),
-            "cameras": upsert(_table(store, "cameras"), stamped(batch.cameras), SESSION_KEYS + ["camera_key"]),
-            "trackers": upsert(_table(store, "trackers"), stamped(batch.trackers), SESSION_KEYS + ["tracker_key"]),
-            "sync_report": _table(store, "sync_report").unionByName(_replay_report(entries, changes, read)),
-        }
-        store.write(merged)
-        latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
-                           ["path"], [F.col("synced_at")])
-        store.write({"scan_state": upsert(state, latest, ["path"]), **(with_state or {})})
+        changes = _fold_history(history, TOLERANCE_S).where(F.col("changed")).persist()
+        read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("synced_at"), "mtime")
+                .join(versions, ["path", "version"]))
+        flat = {"sessions": manifest_sessions(read), "cameras": manifest_cameras(read),
+                "trackers": manifest_trackers(read)}
+        listed = _table(store, "last_listed").unionByName(entries.select("path", "listed_at"))
+        data = {"sync_report": _report(store, entries, changes, flat)}
+        after = {"last_listed": listed.groupBy("path").agg(F.max("listed_at").alias("listed_at")), **first_state}
+        if not changes.isEmpty():
+            data |= {name: _latest_of(_table(store, name), rows, TABLE_KEYS[name]) for name, rows in flat.items()}
+            latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
+                               ["path"], [F.col("synced_at")])
+            after["scan_state"] = upsert(state, latest, ["path"])
+        # The file state is written after the data that it vouches for.
+        staged = store.stage_all(data)
+        store.commit({**staged, **store.stage_all(after)})
     finally:
-        versions.unpersist()
-        if changes is not None:
-            changes.unpersist()
-
-
-def _replay_report(entries: DataFrame, changes: DataFrame, read: DataFrame) -> DataFrame:
-    """Per run and layer: files listed, changed, skipped, unreadable, and distinct keys written."""
-    files = entries.groupBy("listed_at", "layer").agg(F.count_distinct("path").alias("files"))
-    ch = changes.groupBy("listed_at", "layer").agg(F.count(F.lit(1)).alias("changed"),
-                                                    F.count_if(~F.col("ok")).alias("unreadable"))
-
-    def keys(flat: DataFrame, key: list[str], name: str) -> DataFrame:
-        return flat.groupBy(F.col("run_at").alias("listed_at"), "layer").agg(F.count_distinct(*key).alias(name))
-
-    out = (files.join(ch, ["listed_at", "layer"], "left")
-           .join(keys(manifest_sessions(read), ["session_id"], "sessions"), ["listed_at", "layer"], "left")
-           .join(keys(manifest_cameras(read), ["session_id", "camera_key"], "cameras"), ["listed_at", "layer"], "left")
-           .join(keys(manifest_trackers(read), ["session_id", "tracker_key"], "trackers"), ["listed_at", "layer"],
-                 "left"))
-    zero = F.lit(0).cast("bigint")
-    return out.select("listed_at", "layer", "files", F.coalesce("changed", zero).alias("changed"),
-                      (F.col("files") - F.coalesce("changed", zero)).alias("skipped"),
-                      *[F.coalesce(c, zero).cast("bigint").alias(c)
-                        for c in ("unreadable", "sessions", "cameras", "trackers")])
-
-
-def listing_runs(listing: DataFrame) -> list:
-    """The distinct listing-run times, in order (one small row per run)."""
-    return [r[0] for r in listing.select("listed_at").distinct().orderBy("listed_at").collect()]
-
-
-def init_state(store: TableStore, scan_cache: DataFrame | None) -> None:
-    if scan_cache is not None and not store.exists("scan_state"):
-        store.write({"scan_state": scan_cache.select(*STATE_COLUMNS)})
-
-
-DONE_RUNS = "synced_runs"
-
-
-def done_runs(store: TableStore) -> set:
-    """Listing runs already applied to the store (one small row per run)."""
-    if not store.exists(DONE_RUNS):
-        return set()
-    return {r[0] for r in store.read(DONE_RUNS).collect()}
+        for df in (entries, versions, changes):
+            if df is not None:
+                df.unpersist()
 
 
-def apply_new_runs(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
-                   initial_state: DataFrame | None = None) -> list:
-    """Apply, in run order, the listing runs the store has not applied yet; return them.
+def _report(store: TableStore, entries: DataFrame, changes: DataFrame, flat: dict[str, DataFrame]) -> DataFrame:
+    """The sync report with the new entries counted in, one row per run and layer.
 
-    Runs are events: one applied before is never applied again, so repeating
-    a sync, or replaying a stream batch, changes nothing.
+    When a run arrives in parts, their counts add up; a key that an earlier
+    part of the run wrote is not counted again.
     """
-    done = done_runs(store)
-    pending = [r for r in listing_runs(listing) if r not in done]
-    if not pending:
-        return []
-    runs = store.spark.createDataFrame([(r,) for r in pending], "listed_at timestamp")
-    record = store.spark.createDataFrame([(r,) for r in sorted(done | set(pending))], "listed_at timestamp")
-    # The runs are recorded with the file state, after the data they produced.
-    replay_runs(store, listing.join(runs, "listed_at", "left_semi"), max_depth, with_state={DONE_RUNS: record},
-                initial_state=initial_state)
-    return pending
+    by = ["listed_at", "layer"]
+    parts = [entries.groupBy(*by).agg(F.count(F.lit(1)).alias("files")),
+             changes.groupBy(*by).agg(F.count(F.lit(1)).alias("changed"), F.count_if(~F.col("ok")).alias("unreadable"))]
+    for name, rows in flat.items():
+        key = ["synced_at", *TABLE_KEYS[name]]
+        new = rows.select(*key).distinct().join(_table(store, name).select(*key), key, "left_anti")
+        parts.append(new.groupBy(F.col("synced_at").alias("listed_at"), "layer").agg(F.count(F.lit(1)).alias(name)))
+    out = _table(store, "sync_report")
+    for part in parts:
+        out = out.unionByName(part, allowMissingColumns=True)
+    counts = [c for c in REPORT_COLUMNS if c not in (*by, "skipped")]
+    total = out.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return total.withColumn("skipped", F.col("files") - F.col("changed")).select(*REPORT_COLUMNS)
+
+
+def synced_table(store: TableStore, name: str) -> DataFrame:
+    """A table of the manifest sync with its published columns; empty when nothing was synced."""
+    table = _table(store, name)
+    return table.select(*PUBLISHED_COLUMNS.get(name, table.columns))
 
 
 def sync_manifests(spark: SparkSession, listing: DataFrame, store: TableStore,
                    scan_cache: DataFrame | None = None, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Apply every new listing run, in order, to the store; return the final sessions table."""
+    """Apply every new listing entry to the store; return the final sessions table."""
     ensure_conf(spark)
-    apply_new_runs(store, listing, max_depth, initial_state=scan_cache)
-    return _table(store, "sessions").select(*SESSION_COLUMNS)
+    apply_listings(store, listing, max_depth, initial_state=scan_cache)
+    return synced_table(store, "sessions")
 
 
 def full_manifest_load(spark: SparkSession, listing: DataFrame, store: TableStore, now=None,
@@ -298,14 +232,13 @@ def full_manifest_load(spark: SparkSession, listing: DataFrame, store: TableStor
     current = scan_layers(listing, max_depth, keep=["content"])
     parsed = read_manifests(current)
     batch = flatten_batch(parsed)
-    store.write({
-        "sessions": batch.sessions.withColumn("synced_at", stamp).select(*SESSION_COLUMNS),
-        "cameras": batch.cameras.withColumn("synced_at", stamp).select(*CAMERA_COLUMNS),
-        "trackers": batch.trackers.withColumn("synced_at", stamp).select(*TRACKER_COLUMNS),
-    })
-    store.write({"scan_state": parsed.where(F.col("error").isNull())
-                .select("path", "mtime", stamp.alias("synced_at"))})
-    return store.read("sessions")
+    tables = {"sessions": batch.sessions, "cameras": batch.cameras, "trackers": batch.trackers}
+    staged = store.stage_all({name: df.withColumn("synced_at", stamp).select(*_table(store, name).columns)
+                              for name, df in tables.items()})
+    state = parsed.where(F.col("error").isNull()).select("path", "mtime", stamp.alias("synced_at"))
+    listed = listing.groupBy("path").agg(F.max("listed_at").alias("listed_at"))
+    store.commit({**staged, **store.stage_all({"scan_state": state, "last_listed": listed})})
+    return synced_table(store, "sessions")
 
 
 # -- documents -----------------------------------------------------------------

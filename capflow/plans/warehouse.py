@@ -8,8 +8,9 @@ derived dataset from them once per instance.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capflow.operators import bi
 from capflow.plans import sync
@@ -39,7 +40,7 @@ class Warehouse:
         if not self._synced:
             sync.sync_manifests(self.spark, self.table("manifest_files"), self.store, self.table("scan_cache"))
             self._synced = True
-        return sync._table(self.store, name)
+        return sync.synced_table(self.store, name)
 
     def sessions_full(self) -> DataFrame:
         return bi.sessions_full(self.synced("sessions"), self.synced("cameras"), self.synced("trackers"))
@@ -52,6 +53,14 @@ class Warehouse:
                                                  self.table("operator_docs"))
         return self._staging
 
+    def staging_tables(self) -> dict[str, DataFrame]:
+        """The staging tables as written by a reload, with their load time; the fact then reads them too."""
+        if not all(self.store.exists(name) for name in sync.STAGING_KEYS):
+            sync.sync_documents(self.spark, self.table("feed_docs"), self.table("stats_docs"),
+                                self.table("operator_docs"), self.store, datetime.now(timezone.utc))
+        self._staging = {name: self.store.read(name) for name in sync.STAGING_KEYS}
+        return self._staging
+
     # -- fact ---------------------------------------------------------------------
     def fact(self, one_layer: bool = False) -> DataFrame:
         """The session fact, written to the store so both rollups read one copy."""
@@ -69,6 +78,3 @@ class Warehouse:
                "rig_activity_daily": bi.rig_activity_daily(fact)}
         self.store.write(out)
         return {name: self.store.read(name) for name in out}
-
-    def latest_listed_at(self):
-        return self.table("manifest_files").agg(F.max("listed_at")).first()[0]

@@ -70,13 +70,13 @@ class TableStore:
         record.coalesce(1).write.mode("append").parquet(self._log)
         self._seq, self._current = seq, mapping
 
-    def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
-        """Stage every table (as concurrent Spark jobs), then publish them in one commit."""
+    def stage_all(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+        """Stage every table (as concurrent Spark jobs); return their folders for :meth:`commit`."""
         parts = partition_by or {}
-        if len(tables) == 1:
-            staged = {name: self.stage(name, df, parts.get(name)) for name, df in tables.items()}
-        else:
-            with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-                futures = {name: pool.submit(self.stage, name, df, parts.get(name)) for name, df in tables.items()}
-                staged = {name: f.result() for name, f in futures.items()}
-        self.commit(staged)
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(self.stage, name, df, parts.get(name)) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
+        """Stage every table, then publish them in one commit."""
+        self.commit(self.stage_all(tables, partition_by))

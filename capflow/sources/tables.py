@@ -16,3 +16,11 @@ INPUT_TABLES = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """The path of a table for a file stream, whether it is stored as one file or as a folder of files.
+
+    File streams accept a single file only through a pattern.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"

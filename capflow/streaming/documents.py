@@ -36,14 +36,12 @@ def merge_feed_batch(store: TableStore, lines: DataFrame) -> None:
 
 def sync_documents_stream(spark: SparkSession, export_path: str, store: TableStore, checkpoint: str,
                           processing_time: str | None = "60 seconds", available_now: bool = False,
-                          max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start loading export files (oid, doc) found under ``export_path`` as they arrive."""
     ensure_conf(spark)
     reader = spark.readStream.schema(EXPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     writer = (reader.parquet(export_path).writeStream
               .foreachBatch(lambda df, _batch_id: merge_feed_batch(store, df))
               .option("checkpointLocation", checkpoint))

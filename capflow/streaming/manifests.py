@@ -1,10 +1,10 @@
-"""Continuous manifest sync: each arriving listing run is merged as one sync run.
+"""Continuous manifest sync over listing rows as they arrive.
 
-Listing runs arrive as files of listing rows. ``foreachBatch`` applies the
-runs of every micro-batch in ``listed_at`` order with
-:func:`capflow.plans.sync.replay_runs`, exactly as the batch sync does. The
-store records which runs are done, so a replayed micro-batch after a restart
-changes nothing, and the file state is always published after the data.
+``foreachBatch`` applies every micro-batch with
+:func:`capflow.plans.sync.apply_listings`, exactly as the batch sync does. A
+listing run may arrive in any number of files and micro-batches. The store
+records the last run applied for each path together with the data, so a
+replayed micro-batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -18,29 +18,22 @@ from capflow.sources.store import TableStore
 
 LISTING_SCHEMA = ("path string, listed_at timestamp, layer string, mtime double, size_bytes bigint, "
                   "content string")
-def merge_listing_batch(store: TableStore, batch: DataFrame, max_depth: int = sync.MAX_DEPTH) -> None:
-    """Apply, in run order, every listing run of a micro-batch that the store has not applied yet."""
-    sync.apply_new_runs(store, batch, max_depth)
 
 
 def sync_manifests_stream(spark: SparkSession, listing_path: str, store: TableStore, checkpoint: str,
                           scan_cache: DataFrame | None = None, processing_time: str | None = "60 seconds",
-                          available_now: bool = False, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> StreamingQuery:
-    """Start the continuous sync of listings found under ``listing_path`` (Parquet files,
-    optionally only those matching ``file_glob``).
+                          available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the continuous sync of listings found under ``listing_path`` (Parquet files).
 
     Triggers every ``processing_time``, or once over everything available with
     ``available_now``. Restart with the same ``checkpoint`` and store to resume.
     """
     ensure_conf(spark)
-    sync.init_state(store, scan_cache)
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(listing_path)
-    writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: merge_listing_batch(store, df))
+    writer = (stream.writeStream.foreachBatch(lambda df, _batch_id: sync.apply_listings(store, df, initial_state=scan_cache))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from capflow.plans import sync
+from capflow.plans import jobs, sync
 from capflow.session import work_dir
 from capflow.sources.store import TableStore
 from capflow.sources.tables import read_table
@@ -56,10 +56,37 @@ def test_sync_matches_simulation_and_rerun_writes_nothing(spark, folder):
         return {t: sorted(map(tuple, store.read(t).collect())) for t in ("sessions", "cameras", "trackers", "scan_state")}
 
     before = snapshot()
-    # Unreadable files stay out of the file state and are retried, but they add no rows.
-    for run in sync.listing_runs(listing):
-        sync.sync_run(store, listing.where(F.col("listed_at") == F.lit(run)), run)
-    assert snapshot() == before
+    current = store.current()
+    sync.sync_manifests(spark, listing, store)
+    assert store.current() == current and snapshot() == before
+
+
+def test_run_in_parts_and_quiet_run_equal_whole_runs(spark, sf01):
+    listing, cache = read_table(spark, sf01, "manifest_files"), read_table(spark, sf01, "scan_cache")
+    store = TableStore(spark, work_dir(spark, "test-parts"))
+    runs = [r[0] for r in listing.select("listed_at").distinct().orderBy("listed_at").collect()]
+    for run in runs:
+        for part in (0, 1):
+            rows = listing.where((F.col("listed_at") == F.lit(run)) & (F.crc32("path") % 2 == part))
+            sync.sync_manifests(spark, rows, store, cache)
+    _compare(store, _expected(sf01))
+    # A later listing of files whose state is current changes no data but is reported.
+    state = store.read("scan_state").select("path", F.col("mtime").alias("known"))
+    quiet = (listing.where(F.col("listed_at") == F.lit(runs[-1])).join(state, "path")
+             .where("mtime = known").drop("known").withColumn("listed_at", F.col("listed_at") + F.expr("interval 1 day")))
+    sessions = store.path("sessions")
+    sync.sync_manifests(spark, quiet, store)
+    report = store.read("sync_report").where(F.col("listed_at") > F.lit(runs[-1])).collect()
+    assert report and all(r.files == r.skipped > 0 and r.changed == r.sessions == 0 for r in report)
+    assert store.path("sessions") == sessions
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    for name in ("manifest_files", "scan_cache", "feed_docs"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.sync_manifests_stream, jobs.sync_documents_stream):
+        keys = [sorted(r.session_id for r in job(spark, d).select("session_id").collect()) for d in (sf001, scratch)]
+        assert keys[0] and keys[0] == keys[1]
 
 
 def test_stream_with_restart_equals_batch(spark, sf01, scratch):
