@@ -35,6 +35,19 @@ def sanitize_json(text: Column) -> Column:
     return F.when(text.rlike(_SUSPICIOUS), clean).otherwise(text)
 
 
+def with_plain_numbers(text: Column) -> Column:
+    """JSON text in which equal numbers are written alike: without exponent or closing zeros where 38 digits can hold them."""
+    def plain(token: Column) -> Column:
+        value = token.try_cast("double")
+        whole, part = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,18)")
+        written = (F.when(~token.contains("E"), token).when(whole.cast("double") == value, whole.cast("string"))
+                   .when(part.cast("double") == value, part.cast("string")).otherwise(token))
+        short = F.regexp_replace(F.regexp_replace(written, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+        return F.when(token.rlike("^-?[0-9]"), F.when(value == 0, F.lit("0")).otherwise(short)).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), plain), "")
+
+
 def with_parsed_json(df: DataFrame, clean: Column, value_col: str, ok_col: str) -> DataFrame:
     """Parse sanitized text holding exactly one JSON value, once per row.
 

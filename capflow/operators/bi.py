@@ -135,12 +135,17 @@ def sync_latency(full: DataFrame) -> DataFrame:
                        sync_latency_min(F.col("synced_at"), F.col("end_time")).alias("capture_to_sync_latency_min"))
 
 
+def layer_rank(layer: Column) -> Column:
+    """How strongly a layer is preferred; an unknown layer comes after all others."""
+    rank = F.lit(-1)
+    for i, name in enumerate(reversed(LAYER_PREFERENCE)):
+        rank = F.when(layer == name, F.lit(i)).otherwise(rank)
+    return rank
+
+
 def one_layer_per_session(full: DataFrame) -> DataFrame:
     """Keep the sessions_full row of the first layer present in gold, silver, bronze, inbox order."""
-    rank = F.lit(-1)  # an unknown layer comes after all others
-    for i, layer in enumerate(reversed(LAYER_PREFERENCE)):
-        rank = F.when(F.col("layer") == layer, F.lit(i)).otherwise(rank)
-    return keep_last(full.withColumn("_layer_rank", rank), ["session_id"],
+    return keep_last(full.withColumn("_layer_rank", layer_rank(F.col("layer"))), ["session_id"],
                      [F.col("_layer_rank")]).drop("_layer_rank")
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capflow.functions.jsontext import sanitize_json
-from capflow.operators import bi, catalog, documents as docops, manifests, telemetry
+from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
-from capflow.plans import publish, refresh, sync, telemetry_tables
+from capflow.plans import history, publish, refresh, sync, telemetry_tables
 from capflow.plans.warehouse import Warehouse
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
@@ -310,6 +310,23 @@ def manifest_read_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("quarantine_manifests")
 
 
+def manifest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each manifest over the listing runs, and what each sync run did with it."""
+    ensure_conf(spark)
+    return history.manifest_history(_listing(spark, data_dir), read_table(spark, data_dir, "scan_cache"))
+
+
+def layer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest fields in which the layer copies of a session differ."""
+    return manifest_reports.layer_disagreements(Warehouse(spark, data_dir).synced("sessions"))
+
+
+def device_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, failures and time span of every camera and tracker serial."""
+    wh = Warehouse(spark, data_dir)
+    return manifest_reports.device_usage(wh.synced("sessions"), wh.synced("cameras"), wh.synced("trackers"))
+
+
 def capture_kpi_refresh(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return refresh.capture_kpi_refresh(spark, data_dir, work_dir(spark, "refresh"), now)
 
@@ -444,6 +461,16 @@ def session_detail(spark: SparkSession, data_dir: str, session_id: str | None =
                                     session_id or _default_session(spark, data_dir))
 
 
+def tracking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and lost frames and the longest dropout of each session's trackers."""
+    return recording.tracking_quality(_tracker(spark, data_dir))
+
+
+def frames_with_grippers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracker frame with the latest reading of both grippers."""
+    return recording.frames_with_grippers(_tracker(spark, data_dir), _gripper(spark, data_dir))
+
+
 # -- tables on storage ------------------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, warehouse: str, loaded: DataFrame | None = None) -> DataFrame:

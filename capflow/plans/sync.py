@@ -78,7 +78,7 @@ def flatten_batch(parsed: DataFrame) -> ManifestBatch:
     return ManifestBatch(sessions, cameras, trackers)
 
 
-def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
+def fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     """Decide, per path, in which listing runs the file counts as changed.
 
     ``history`` has one row per (path, run) with ``mtime``, ``ok`` (the
@@ -86,18 +86,20 @@ def _fold_history(history: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     run). The file state of a path only moves when a changed version reads
     cleanly, so the decision is a left fold over the path's runs in order,
     done with ``aggregate`` over its sorted history (as long as the number of
-    runs, never the number of files).
+    runs, never the number of files). ``state_mtime`` is the file state that
+    each run was compared with.
     """
     per_path = history.groupBy("path").agg(
         F.first("cached_mtime", ignorenulls=True).alias("cached_mtime"),
         F.array_sort(F.collect_list(F.struct("listed_at", "mtime", "ok", "version", "layer"))).alias("runs"))
-    out_type = "array<struct<listed_at:timestamp,mtime:double,ok:boolean,version:bigint,layer:string,changed:boolean>>"
+    out_type = "array<struct<listed_at:timestamp,mtime:double,ok:boolean,version:bigint,layer:string,changed:boolean,state_mtime:double>>"
     init = F.struct(F.col("cached_mtime").alias("state"), F.array().cast(out_type).alias("out"))
 
     def step(acc, x):
         changed = acc["state"].isNull() | (F.abs(acc["state"] - x["mtime"]) > F.lit(tolerance_s))
         entry = F.struct(x["listed_at"].alias("listed_at"), x["mtime"].alias("mtime"), x["ok"].alias("ok"),
-                         x["version"].alias("version"), x["layer"].alias("layer"), changed.alias("changed"))
+                         x["version"].alias("version"), x["layer"].alias("layer"), changed.alias("changed"),
+                         acc["state"].alias("state_mtime"))
         state = F.when(changed & x["ok"], x["mtime"]).otherwise(acc["state"])
         return F.struct(state.alias("state"), F.concat(acc["out"], F.array(entry)).alias("out"))
 
@@ -162,7 +164,7 @@ def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
                    .join(versions.select("path", "version", F.col("error").isNull().alias("ok")),
                          ["path", "version"], "left")
                    .withColumn("ok", F.coalesce("ok", F.lit(False))))
-        changes = _fold_history(history, TOLERANCE_S).where(F.col("changed")).persist()
+        changes = fold_history(history, TOLERANCE_S).where(F.col("changed")).persist()
         read = (changes.where("ok").select("layer", "path", "version", F.col("listed_at").alias("synced_at"), "mtime")
                 .join(versions, ["path", "version"]))
         flat = {"sessions": manifest_sessions(read), "cameras": manifest_cameras(read),
