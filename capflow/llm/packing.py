@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,8 +21,8 @@ LENGTH = 2048
 NEARLY_FULL = 16
 #: Bins that a task of a merging round takes as items.
 ROUND_ITEMS = 200_000
-#: Documents that are tokenised together.
-DOCUMENTS = 500
+#: Bytes of text that are tokenised together; a longer document is on its own.
+TEXT_BYTES = 8_000_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -33,31 +35,40 @@ class ChunkTokenizer:
 
     def __init__(self, path: str, most: int = 1_000_000):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("one \n two") != ids("one") + ids("two"):
             raise ValueError(f"{path} keeps white space; only tokenizers that drop it are supported")
         self.lower = ids("ABC Word") == ids("abc word")
 
-    def chunks(self, text: str) -> list[bytes]:
-        raw = text.encode()
-        # The names of special tokens keep their case.
-        return (raw.lower() if self.lower and b"<|" not in raw else raw).split()
-
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [self.chunks(text) for text in texts]
-        distinct = set().union(*split)
-        new = list(distinct - self.known.keys())
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; null has none. Only distinct chunks are handled one by one."""
+        texts = pc.fill_null(texts, "")
+        if self.lower:  # The names of special tokens keep their case.
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [chunk for chunk in distinct if chunk not in self.known]
         if len(self.known) + len(new) > self.most:
             self.known.clear()
-            new = list(distinct)
+            new = distinct
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(
-                    list(map(bytes.decode, part)), add_special_tokens=False), strict=True):
+            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-        for chunks in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype="<u4")
+
+        by_chunk = [self.known[chunk] for chunk in distinct]
+        pool = np.frombuffer(b"".join(by_chunk), dtype="<u4")
+        sizes = np.array([len(found) // 4 for found in by_chunk], dtype=np.int64)
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        # Each id of a chunk lies as far from the chunk's start in the pool as in the text.
+        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        ids = pool[np.repeat(shift, lengths) + np.arange(ends[-1])]
+        for start, end in pairwise(ends[split.offsets.to_numpy()]):
+            yield ids[start:end]
 
 
 @lru_cache(maxsize=1)
@@ -88,15 +99,22 @@ def best_fit(sizes: list[int], room: int) -> list[list[int]]:
     return bins
 
 
+def by_text_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about `TEXT_BYTES` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+    run = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """The pieces of each document: its ids, then the end id, cut only beyond `length`."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = chunk_tokenizer(tokenizer)
         end = np.array([end_id], dtype="<u4")
-        for batch in (b.slice(at, DOCUMENTS) for b in batches for at in range(0, b.num_rows, DOCUMENTS)):
+        for batch in (part for b in batches if b.num_rows for part in by_text_size(b)):
             rows = []
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), chunks.ids(texts), strict=True):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), chunks.ids(batch["text"]), strict=True):
                 ids = np.concatenate([found, end])
                 rows += [(doc_id, k, at, len(part := ids[at:at + length]), zlib.crc32(part.tobytes()))
                          for k, at in enumerate(range(0, len(ids), length))]
