@@ -86,13 +86,14 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     document is rejected if it fails the rules for single texts, or if such
     removals leave it fewer than ten words. Returns a row for each input row:
     `doc_id`, the measures of `text_measures`, `n_left` (words after removal),
-    `kept`, and `row_key`, a hash of id, host and text. A null host is a host
-    of its own; repeated rows count as separate documents.
+    `kept`, `removed` (the places of the removed lines, null if there are none),
+    and `row_key`, a hash of id, host and text. A null host is a host of its
+    own; repeated rows count as separate documents.
     """
     key = F.xxhash64(F.col("doc_id"), F.lit(0), F.col("host"), F.lit(0), F.col("text"))
     slim = text_measures(docs.select("doc_id", F.col(host).alias("host"), "text"))
-    found = F.transform(lines(F.col("text")), lambda line: F.struct(
-        F.xxhash64(line_key(line)).alias("line"), F.size(words(line)).alias("n")))
+    found = F.transform(lines(F.col("text")), lambda line, i: F.struct(
+        F.xxhash64(line_key(line)).alias("line"), F.size(words(line)).alias("n"), i.alias("at")))
     measured = store(slim.withColumns({
         "lines": F.filter(found, lambda x: x["n"] > 0), "row_key": key, "row": F.monotonically_increasing_id(),
     }).drop("text"), "quality")
@@ -101,10 +102,11 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     distinct = F.array_distinct(F.transform("lines", lambda x: x["line"]))
     line_table = measured.select("host", kin.alias("kin"), F.posexplode(distinct).alias("at", "line")).withColumn(
         "first", F.col("at") == 0)
-    each = measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.n")
+    each = measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*")
     common = boilerplate(line_table).select(F.col("host").alias("in_host"), F.col("line").alias("in_line"))
     same = F.col("host").eqNullSafe(F.col("in_host")) & (F.col("line") == F.col("in_line"))
-    removed = each.join(common, same).groupBy("row").agg(F.sum("n").alias("n_removed"))
+    removed = each.join(common, same).groupBy("row").agg(
+        F.sum("n").alias("n_removed"), F.collect_list("at").alias("removed"))
     left = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     depleted = (left < MIN_WORDS) & F.col("n_removed").isNotNull()
     return (measured.join(removed, "row", "left")
@@ -113,8 +115,20 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns."""
-    rejected = judge_documents(docs, host).where("not kept").select("row_key").distinct()
+    """The documents that `judge_documents` keeps, without the lines that are boilerplate on their host.
+
+    Returns the columns of `docs`; `n_chars`, if there is such a column, is the
+    length of the remaining text where lines were removed.
+    """
+    judged = judge_documents(docs, host).where(~F.col("kept") | F.col("removed").isNotNull())
+    # Rows with one key are equal in id, host and text, so they are judged alike.
+    changes = judged.select("row_key", "kept", "removed").dropDuplicates(["row_key"])
     key = F.xxhash64(F.col("_row.doc_id"), F.lit(0), F.col(f"_row.{host}"), F.lit(0), F.col("_row.text"))
     rows = docs.select(F.struct(*docs.columns).alias("_row")).withColumn("row_key", key)
-    return rows.join(rejected, "row_key", "left_anti").select("_row.*")
+    good = rows.join(changes, "row_key", "left").where(F.coalesce("kept", F.lit(True)))
+    stay = F.filter(lines(F.col("_row.text")), lambda line, i: ~F.array_contains("removed", i))
+    good = good.withColumn("_text", F.when(F.col("removed").isNotNull(), F.array_join(stay, "\n")))
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text")}
+    return good.select(*(
+        (F.coalesce(changed[c.name].cast(c.dataType), F.col("_row")[c.name]) if c.name in changed else F.col("_row")[c.name])
+        .alias(c.name) for c in docs.schema))

@@ -129,6 +129,18 @@ def test_boilerplate_is_removed_but_copies_are_not(spark):
     assert found[0].n_left == 12 and found[101].n_left == 11 and found[200].n_left == 24
 
 
+def test_kept_documents_lose_their_boilerplate(spark):
+    menu = "Home News Sports Weather Video Radio Shop Help Contact About Terms"
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(12))
+    rows = [(i, f"{menu}\n{own(i)}\n\n  {menu.upper()}\nshort {i}", "site", 0) for i in range(40)] + [(50, f"{menu}\n{own(50)}", "other", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    good = quality.keep_good_documents(docs)
+    assert good.schema == docs.schema
+    found = {r.doc_id: (r.text, r.n_chars) for r in good.collect()}
+    left = {i: f"{own(i)}\n\nshort {i}" for i in range(40)}
+    assert found == {i: (text, len(text)) for i, text in left.items()} | {50: (rows[-1][1], 7)}
+
+
 def brute_phrases(text):
     lower = re.sub(r"[A-Z]", lambda m: m[0].lower(), text or "")
     w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
