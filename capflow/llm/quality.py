@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capflow.llm.storage import store
@@ -17,9 +17,11 @@ MAX_REPEATED_PERCENT = 20
 #: A line is boilerplate if it is in more documents of a host than both limits allow, ...
 MAX_DOCUMENTS = 10
 MAX_SHARE = 0.002
-#: ... and if at least this share of them have nothing else in common. Copies of one text share all their
+#: ... and if at least this share of them have different texts of their own. Copies of one text share all their
 #: lines; they are left to deduplication.
 MIN_UNRELATED = 0.5
+#: A line that starts or ends with as many words of a widespread line is an edited copy of it, not a text of its own.
+END_WORDS = 4
 
 
 def with_repeated_words(df: DataFrame, windows: str, name: str) -> DataFrame:
@@ -63,19 +65,43 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
-def boilerplate(line_table: DataFrame) -> DataFrame:
-    """The lines above the limits, from a row for each document and distinct line of it.
+def line_hashes(text: Column, host: Column) -> Column:
+    """The lines of a text that have words: their hashes, number of words and places.
 
-    `line_table` has `host`, `line`, `first` (true once for each document) and
-    `kin`, the lowest line hash of the document: copies of a text mostly share
-    it, unrelated documents do not.
+    `line`, `head` and `tail` are hashes of the host with the line, its first
+    and its last words. A null host is a host of its own.
     """
-    by_kin = line_table.groupBy("host", "line", "kin").agg(F.count("*").alias("n"))
+    split = F.transform(F.transform(lines(text), line_key), lambda key, i: F.struct(
+        F.xxhash64(host, F.lit(0), key).alias("line"), words(key).alias("words"), i.alias("at")))
+    worded = F.filter(split, lambda x: F.size(x["words"]) > 0)
+    last = lambda x: F.slice(x["words"], F.greatest(F.size(x["words"]) - END_WORDS + 1, F.lit(1)), END_WORDS)
+    return F.transform(worded, lambda x: F.struct(
+        x["line"].alias("line"), F.size(x["words"]).alias("n"), x["at"].alias("at"),
+        F.xxhash64(host, F.lit(1), F.slice(x["words"], 1, END_WORDS)).alias("head"),
+        F.xxhash64(host, F.lit(2), last(x)).alias("tail")))
+
+
+def boilerplate(measured: DataFrame) -> DataFrame:
+    """The lines above the limits, from documents with a `row` number, a `host` and the `lines` of `line_hashes`.
+
+    Documents are told apart by the lowest hash (`kin`) of the lines that are
+    their own: neither widespread nor edited copies of widespread lines. All
+    documents without such a line count as copies of one text.
+    """
+    hashes = F.array_distinct(F.flatten(F.transform("lines", lambda x: F.array(x["line"], x["head"], x["tail"]))))
+    wide = measured.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where(
+        F.col("n") > MAX_DOCUMENTS).select("hash")
+    each = measured.select("row", F.explode("lines").alias("x")).select(
+        "row", "x.line", F.explode(F.array("x.line", "x.head", "x.tail")).alias("hash"))
+    known = each.join(wide, "hash").groupBy("row").agg(
+        F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("line") == F.col("hash"), F.col("line"))).alias("shared"))
+    kin = F.array_min(F.array_except(F.transform("lines", lambda x: x["line"]), F.col("known")))
+    told = measured.select("row", "host", "lines").join(known, "row").select("host", "shared", kin.alias("kin"))
+    by_kin = told.select("host", "kin", F.explode("shared").alias("line")).groupBy("host", "line", "kin").agg(F.count("*").alias("n"))
     found = by_kin.groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("unrelated"))
-    sizes = line_table.where("first").groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
-    limit = F.greatest(F.lit(MAX_DOCUMENTS), F.col("n_docs") * MAX_SHARE)
-    return (found.where((F.col("n") > MAX_DOCUMENTS) & (F.col("unrelated") >= MIN_UNRELATED * F.col("n")))
-            .join(sizes, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > limit).select("host", "line"))
+    sizes = measured.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
+    return (found.where(F.col("unrelated") >= MIN_UNRELATED * F.col("n"))
+            .join(sizes, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > F.col("n_docs") * MAX_SHARE).select("line"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -92,20 +118,12 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     key = F.xxhash64(F.col("doc_id"), F.lit(0), F.col("host"), F.lit(0), F.col("text"))
     slim = text_measures(docs.select("doc_id", F.col(host).alias("host"), "text"))
-    found = F.transform(lines(F.col("text")), lambda line, i: F.struct(
-        F.xxhash64(line_key(line)).alias("line"), F.size(words(line)).alias("n"), i.alias("at")))
     measured = store(slim.withColumns({
-        "lines": F.filter(found, lambda x: x["n"] > 0), "row_key": key, "row": F.monotonically_increasing_id(),
+        "lines": line_hashes(F.col("text"), F.col("host")), "row_key": key, "row": F.monotonically_increasing_id(),
     }).drop("text"), "quality")
 
-    kin = F.array_min(F.transform("lines", lambda x: x["line"]))
-    distinct = F.array_distinct(F.transform("lines", lambda x: x["line"]))
-    line_table = measured.select("host", kin.alias("kin"), F.posexplode(distinct).alias("at", "line")).withColumn(
-        "first", F.col("at") == 0)
-    each = measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*")
-    common = boilerplate(line_table).select(F.col("host").alias("in_host"), F.col("line").alias("in_line"))
-    same = F.col("host").eqNullSafe(F.col("in_host")) & (F.col("line") == F.col("in_line"))
-    removed = each.join(common, same).groupBy("row").agg(
+    each = measured.select("row", F.explode("lines").alias("x")).select("row", "x.line", "x.n", "x.at")
+    removed = each.join(boilerplate(measured), "line").groupBy("row").agg(
         F.sum("n").alias("n_removed"), F.collect_list("at").alias("removed"))
     left = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     depleted = (left < MIN_WORDS) & F.col("n_removed").isNotNull()

@@ -141,6 +141,21 @@ def test_kept_documents_lose_their_boilerplate(spark):
     assert found == {i: (text, len(text)) for i, text in left.items()} | {50: (rows[-1][1], 7)}
 
 
+def test_depleted_pages_are_told_from_edited_copies(spark):
+    words_of = lambda name, n: [f"{name}w{k}" for k in range(n)]
+    menus = [[" ".join(words_of(f"menu{m}line{k}", 3 + k)) for k in range(5)] for m in range(6)]
+    # Pages with one of six menus and a short line of their own, and copies of one text with a word changed in each.
+    rows = [(100 * m + i, "\n".join([*menu, f"item{m}x{i} sold"]), "site") for m, menu in enumerate(menus) for i in range(20)]
+    for i in range(60):
+        text = [words_of(f"text{k}", 12) for k in range(6)]
+        text[i % 6][i // 6] = f"changed{i}"
+        rows.append((1000 + i, "\n".join(map(" ".join, text)), "site"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
+    assert {i for i, r in found.items() if r.kept} == set(range(1000, 1060))
+    assert all(r.n_left == (72 if i >= 1000 else 2) for i, r in found.items())
+
+
 def brute_phrases(text):
     lower = re.sub(r"[A-Z]", lambda m: m[0].lower(), text or "")
     w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
