@@ -14,9 +14,8 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A line is boilerplate if it is in more documents of a host than both limits allow, ...
+#: A line is boilerplate if it is in more documents of a host than this, however large the host is, ...
 MAX_DOCUMENTS = 10
-MAX_SHARE = 0.002
 #: ... and if at least this share of them have different texts of their own. Copies of one text share all their
 #: lines; they are left to deduplication.
 MIN_UNRELATED = 0.5
@@ -82,7 +81,7 @@ def line_hashes(text: Column, host: Column) -> Column:
 
 
 def boilerplate(measured: DataFrame) -> DataFrame:
-    """The lines above the limits, from documents with a `row` number, a `host` and the `lines` of `line_hashes`.
+    """The hashes of boilerplate lines, from documents with a `row` number and the `lines` of `line_hashes`.
 
     Documents are told apart by the lowest hash (`kin`) of the lines that are
     their own: neither widespread nor edited copies of widespread lines. All
@@ -96,19 +95,17 @@ def boilerplate(measured: DataFrame) -> DataFrame:
     known = each.join(wide, "hash").groupBy("row").agg(
         F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("line") == F.col("hash"), F.col("line"))).alias("shared"))
     kin = F.array_min(F.array_except(F.transform("lines", lambda x: x["line"]), F.col("known")))
-    told = measured.select("row", "host", "lines").join(known, "row").select("host", "shared", kin.alias("kin"))
-    by_kin = told.select("host", "kin", F.explode("shared").alias("line")).groupBy("host", "line", "kin").agg(F.count("*").alias("n"))
-    found = by_kin.groupBy("host", "line").agg(F.sum("n").alias("n"), F.count("*").alias("unrelated"))
-    sizes = measured.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
-    return (found.where(F.col("unrelated") >= MIN_UNRELATED * F.col("n"))
-            .join(sizes, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > F.col("n_docs") * MAX_SHARE).select("line"))
+    told = measured.select("row", "lines").join(known, "row").select("shared", kin.alias("kin"))
+    by_kin = told.select("kin", F.explode("shared").alias("line")).groupBy("line", "kin").agg(F.count("*").alias("n"))
+    found = by_kin.groupBy("line").agg(F.sum("n").alias("n"), F.count("*").alias("unrelated"))
+    return found.where(F.col("unrelated") >= MIN_UNRELATED * F.col("n")).select("line")
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure every document and decide which ones to keep.
 
     Lines are compared without surrounding white space and upper case. A line
-    is removed in the documents of a host if it is above the limits there. A
+    is removed in the documents of a host if it is boilerplate there. A
     document is rejected if it fails the rules for single texts, or if such
     removals leave it fewer than ten words. Returns a row for each input row:
     `doc_id`, the measures of `text_measures`, `n_left` (words after removal),

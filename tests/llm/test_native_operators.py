@@ -156,6 +156,15 @@ def test_depleted_pages_are_told_from_edited_copies(spark):
     assert all(r.n_left == (72 if i >= 1000 else 2) for i, r in found.items())
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    menu = "Home News Sports Weather Video Radio Shop Help Contact About Terms"
+    pages = spark.range(12).selectExpr("id AS doc_id", f"concat('{menu}\\nitem', id) AS text", "'site' AS source")
+    others = spark.range(100, 12_100).selectExpr("id AS doc_id", "concat('page ', id) AS text", "'site' AS source")
+    for docs in (pages, pages.union(others)):
+        found = quality.judge_documents(docs).where("doc_id < 100").collect()
+        assert [r.n_left for r in found] == [1] * 12 and not any(r.kept for r in found)
+
+
 def brute_phrases(text):
     lower = re.sub(r"[A-Z]", lambda m: m[0].lower(), text or "")
     w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
