@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capflow.llm.components import components
@@ -23,6 +23,8 @@ SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 FAN_OUT, BITS_PER_ITEM, FRONTIER = 8, 8, 1 << 14
 #: Documents that are compared with all others of a group before its tree is walked.
 PIVOTS = 8
+#: Documents of a group that one task compares, on average; larger groups are dealt out to blocks of this size.
+BLOCK = 1000
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -123,9 +125,14 @@ class SignatureTree:
                 stack.append((level - 1, a[inside], b[inside]))
 
 
-def link_group(sets: list[np.ndarray]) -> np.ndarray:
-    """For each of a group of shingle sets the first one that it is connected to by similar pairs."""
+def link_group(sets: list[np.ndarray], known: np.ndarray | None = None) -> np.ndarray:
+    """For each of a group of shingle sets the first one that it is connected to by similar pairs.
+
+    The sets that `known` marks are connected already.
+    """
     groups, sizes = Groups(len(sets)), np.array([len(s) for s in sets])
+    if known is not None and known.any():
+        groups.join(np.flatnonzero(known))
     items, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
     done = np.zeros(len(sets), bool)
     for _ in range(min(PIVOTS, len(sets))):
@@ -156,30 +163,77 @@ def _finish(sets: list[np.ndarray], sizes: np.ndarray, groups: Groups) -> np.nda
 
 
 def group_links(members: DataFrame) -> DataFrame:
-    """Links that connect the similar documents of each group, from rows of `hub`, `node` and `text` in order of `hub`."""
+    """Links that connect the similar documents of each block.
+
+    `members` has `hub`, `block`, `node`, `known` (connected to the hub already) and `text`.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, nodes, sets = None, [], []
+        block, nodes, known, sets = None, [], [], []
 
         def found() -> Iterator[pa.RecordBatch]:
             if len(nodes) > 1:
-                first = link_group(sets)
+                linked_before = np.array(known)
+                first = link_group(sets, linked_before)
                 own = np.array(nodes)
-                linked_to = np.flatnonzero(first != np.arange(len(first)))
-                yield pa.RecordBatch.from_arrays([pa.array(own[linked_to]), pa.array(own[first[linked_to]])], ["a", "b"])
+                linked_to = np.flatnonzero((first != np.arange(len(first))) & ~linked_before)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(linked_to), block[0])), pa.array(own[linked_to]), pa.array(own[first[linked_to]])],
+                    ["hub", "a", "b"])
 
         for batch in batches:
             for at, data, starts in chunks(batch["text"]):
                 words, firsts = shingles(*text_words(data, starts), SHINGLE)
                 rows = batch.slice(at, len(starts) - 1)
-                for i, (of, node) in enumerate(zip(rows["hub"].to_pylist(), rows["node"].to_pylist(), strict=True)):
-                    if of != hub:
+                columns = (rows[c].to_pylist() for c in ("hub", "block", "node", "known"))
+                for i, (hub, of, node, before) in enumerate(zip(*columns, strict=True)):
+                    if (hub, of) != block:
                         yield from found()
-                        hub, nodes, sets = of, [], []
+                        block, nodes, known, sets = (hub, of), [], [], []
                     nodes.append(node)
+                    known.append(before)
                     sets.append(np.unique(words[firsts[i]:firsts[i + 1]]))
         yield from found()
 
-    return members.select("hub", "node", "text").mapInArrow(link, "a long, b long")
+    # Known documents come first, so that the others link to one of them; the hub is the lowest node.
+    dealt = members.select("hub", "block", "node", "known", "text").repartition("hub", "block").sortWithinPartitions(
+        "hub", "block", F.desc("known"), "node")
+    return dealt.mapInArrow(link, "hub long, a long, b long")
+
+
+def numbers(n: Column) -> Column:
+    """The numbers from 0 to below n, which is 1 at least."""
+    return F.sequence(F.lit(0).cast("long"), n - 1)
+
+
+def block_count(rows: DataFrame, name: str) -> DataFrame:
+    """For each hub the number of blocks that its rows fill."""
+    return rows.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+
+
+def hub_blocks(groups: DataFrame) -> DataFrame:
+    """Deal the members of each hub out to `block`s, of `blocks` in all; the hub itself is in each of them."""
+    counted = groups.join(block_count(groups, "blocks").where("blocks > 1"), "hub", "left").withColumn(
+        "blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    return counted.withColumn("known", F.lit(False)).withColumn(
+        "block", F.explode(F.when(F.col("node") == F.col("hub"), numbers(F.col("blocks"))).otherwise(own)))
+
+
+def crossed_blocks(dealt: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of blocks of the groups with several: documents not yet linked to their hub meet all others there.
+
+    `dealt` is the result of `hub_blocks`, and `links` has what was found in its blocks.
+    """
+    linked = links.where("b = hub").select("hub", F.col("a").alias("node"), F.lit(True).alias("linked")).distinct()
+    own_block = (F.col("node") != F.col("hub")) | (F.col("block") == 0)
+    state = (dealt.where("blocks > 1").where(own_block).drop("known").join(linked, ["hub", "node"], "left")
+             .withColumn("known", F.col("linked").isNotNull() | (F.col("node") == F.col("hub"))).drop("linked"))
+    crossed = state.join(block_count(state.where("not known"), "sides"), "hub")
+    cell = lambda block, side: block * F.col("sides") + side
+    among_all = F.transform(numbers(F.col("sides")), lambda side: cell(F.col("block"), side))
+    unlinked = F.transform(numbers(F.col("blocks")), lambda block: cell(block, F.pmod(F.xxhash64("node", F.lit(1)), "sides")))
+    cells = F.when(F.col("known"), among_all).otherwise(F.array_distinct(F.concat(among_all, unlinked)))
+    return crossed.withColumn("block", F.explode(cells))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -188,6 +242,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Documents with equal sets count as one. Those that agree on a band of
     lowest hashes meet in a group, around the first document of the band; there
     a signature tree rules out most pairs, and the rest are compared exactly.
+    Large groups are dealt out to blocks, each with the group's first document;
+    those that do not link to it there are compared with all other blocks.
     Returns a row for each input row: `doc_id`, `text_hash`, `n_shingles` and
     `component_id`, the smallest id that links lead to. Texts shorter than a
     shingle count as one; null texts and texts without words link with nothing.
@@ -205,8 +261,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     key = lambda: F.struct("doc_id", "text_hash")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").select(key().alias("of"), "text")
     # The groups grow with the documents, so they are never broadcast.
-    members = texts.join(named.select(key().alias("is"), "hub", "node").hint("merge"), F.col("is").eqNullSafe(F.col("of")))
-    links = group_links(members.repartition("hub").sortWithinPartitions("hub", "node"))
+    with_texts = lambda rows: texts.join(
+        rows.select(key().alias("is"), "hub", "block", "node", "known").hint("merge"), F.col("is").eqNullSafe(F.col("of")))
+    dealt = hub_blocks(named)
+    links = store(group_links(with_texts(dealt)), "block-links")
+    crossed = store(crossed_blocks(dealt, links), "crossed-blocks")
+    if not crossed.isEmpty():
+        links = links.unionByName(group_links(with_texts(crossed)))
     roots = components(links)
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = joined.groupBy("root").agg(F.min("smallest").alias("component_id"))

@@ -58,6 +58,25 @@ def test_groups_are_those_of_all_pairs(spark, seed):
     assert found == brute_components(rows)
 
 
+def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
+    """A made-up family: each copy changes more of the text, so the last ones link to their neighbours only."""
+    monkeypatch.setattr(jaccard, "BLOCK", 8)
+    sizes, group_links = [], jaccard.group_links
+
+    def watched(members):
+        sizes.extend(r["count"] for r in members.groupBy("hub", "block").count().collect())
+        return group_links(members)
+
+    monkeypatch.setattr(jaccard, "group_links", watched)
+    texts = [" ".join(f"new{k}" if k < i else f"old{k}" for k in range(150)) for i in range(0, 90, 2)]
+    texts += [" ".join(f"old{k}" for k in range(150)) + f" end{i}" for i in range(60)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect())
+    assert found == brute_components(rows)
+    assert 8 < max(sizes) < 40
+
+
 def test_tree_finds_every_link():
     texts = [t for seed in range(6) for t in near_copies(seed)]
     sets = [np.unique(np.array([hash(s) % 2**62 for s in shingle_set(t)], np.uint64)) for t in texts]
