@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.llm import fingerprints, jaccard, licenses, linededup, lm, mixing, packing, quality, sharding, warc
+from capflow.llm import fingerprints, jaccard, languages, licenses, linededup, lm, mixing, packing, quality, resampling, sharding, warc
 from capflow.session import work_dir
 from capflow.sources.tables import read_table
 
@@ -79,3 +79,26 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect all documents that share three quarters of their word shingles."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def identify_corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents, learning from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return languages.identify_languages(read_table(spark, data_dir, "documents"), held_out)
+
+
+def resample_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those that look like the benchmark texts."""
+    drawn = resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def with_run_digests(found: DataFrame) -> DataFrame:
+    """Sum up the runs that `periodic.find_runs` found: their number, the longest one, and digests of the runs and the collapsed text."""
+    # Of equally long runs, the first one wins, then the one with the shorter period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"), F.floor(1000 * F.col("best.length") / -F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
