@@ -20,7 +20,7 @@ from capflow.functions.jsontext import sanitize_json
 from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
 from capflow.plans import history, publish, refresh, sync, telemetry_tables
-from capflow.plans.warehouse import Warehouse
+from capflow.plans.warehouse import Warehouse, shared_dir
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
 from capflow.sources.documents import COLLECTIONS, documents, read_documents as read_document_exports
@@ -497,11 +497,17 @@ def bi_datasets(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load telemetry, then expose it and the BI datasets under stable names."""
-    warehouse = work_dir(spark, "telemetry")
+def _register(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Load telemetry and register it with the BI datasets in a database of the data folder's own; return both."""
+    warehouse = shared_dir(spark, data_dir, "telemetry")
+    database = telemetry_tables.database_of(warehouse)
     _load(spark, data_dir, warehouse)
-    return telemetry_tables.register_tables(spark, warehouse, bi_datasets(Warehouse(spark, data_dir)))
+    return database, telemetry_tables.register_tables(spark, warehouse, bi_datasets(Warehouse(spark, data_dir)), database)
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expose the telemetry tables and the BI datasets of a data folder under stable names, in a database of its own."""
+    return _register(spark, data_dir)[1]
 
 
 def publish_bi_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -515,16 +521,13 @@ DEFAULT_ADHOC_SQL = ("SELECT session_id, COUNT(*) AS frames, MIN(timestamp) AS s
 def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:
     """Run a read-only statement over the telemetry tables and BI datasets of ``data_dir``.
 
-    The names live in a session of their own, so statements over several data
-    folders never see each other's tables.
+    Each data folder has a database of its own, so statements over several of
+    them never see each other's tables. The tables are loaded once.
     """
     publish.require_read_only(sql)
     session = ensure_conf(spark.newSession())
-    warehouse = work_dir(session, "telemetry")
-    _load(session, data_dir, warehouse)
-    tables = {name: session.read.parquet(f"{warehouse}/{name}") for name in telemetry_tables.TELEMETRY_FILES}
-    for name, df in (tables | bi_datasets(Warehouse(session, data_dir))).items():
-        df.createTempView(name)
+    database, _ = _register(session, data_dir)
+    session.catalog.setCurrentDatabase(database)
     return publish.adhoc_query(session, sql, args)
 
 

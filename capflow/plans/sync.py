@@ -130,6 +130,13 @@ def _latest_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFram
     return keep_last(rows, keys, [F.col("synced_at"), F.col("mtime"), F.col("source_path")])
 
 
+def file_state(store: TableStore, initial: DataFrame | None = None) -> DataFrame:
+    """The file state of the store; `initial` stands in for it until the first sync."""
+    if store.exists("scan_state") or initial is None:
+        return _table(store, "scan_state")
+    return initial.select(*STATE_COLUMNS)
+
+
 def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_DEPTH,
                    initial_state: DataFrame | None = None) -> None:
     """Apply every listing entry that is newer than the last one applied for its path.
@@ -142,10 +149,7 @@ def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
     it. Data, report and file state are published in one commit, so a crash
     leaves all of them as they were.
     """
-    if store.exists("scan_state") or initial_state is None:
-        state = _table(store, "scan_state")
-    else:
-        state = initial_state.select(*STATE_COLUMNS)
+    state = file_state(store, initial_state)
     entries = _new_entries(store, listing, state, max_depth).persist()
     versions = changes = None
     try:
@@ -172,7 +176,7 @@ def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
         listed = _table(store, "last_listed").unionByName(entries.select("path", "listed_at"))
         data = {"sync_report": _report(store, entries, changes, flat)}
         after = {"last_listed": listed.groupBy("path").agg(F.max("listed_at").alias("listed_at")), **first_state}
-        if not changes.isEmpty():
+        if not changes.where("ok").isEmpty():
             data |= {name: _latest_of(_table(store, name), rows, TABLE_KEYS[name]) for name, rows in flat.items()}
             latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
                                ["path"], [F.col("synced_at")])

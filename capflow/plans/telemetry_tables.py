@@ -1,139 +1,191 @@
 """Telemetry tables partitioned by session: load, register and list.
 
-Each session folder holds one tracker file and up to two gripper files. A
-load writes every new (session, table) pair once, appending one partition per
-session; pairs loaded before are never rewritten.
+Each session folder holds one tracker file and up to two gripper files. A load
+writes every new (session, table) pair once, as one partition that is
+registered in the catalogue with it; the registered partitions are the record
+of what was loaded, and are never written again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import hashlib
+import re
+from collections.abc import Iterable
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capflow.sources.listing import discover_sessions, require_rows
+from capflow.session import work_dir
+from capflow.sources.csv import GRIPPER_SCHEMA, TRACKER_SCHEMA, read_gripper_files, read_tracker_files
+from capflow.sources.folders import entries as folder_entries
+from capflow.sources.folders import full_path, literal, make_folder
+from capflow.sources.listing import SESSION_DIR_PATTERN, discover_sessions, require_rows
 
 TELEMETRY_FILES = {"tracker_positions": "tracker_positions.csv", "gripper1": "pince1_data.csv",
                    "gripper2": "pince2_data.csv"}
-GRIPPER_TABLE_COLUMNS = ["timestamp", "time_seconds", "timestamp_ns", "t_ms", "pince_id", "sw",
-                         "ouverture_mm", "angle_deg"]
+TABLE_SCHEMAS = {"tracker_positions": TRACKER_SCHEMA, "gripper1": GRIPPER_SCHEMA, "gripper2": GRIPPER_SCHEMA}
+PAIRS = "session_id string, table_name string"
+#: Sessions whose files are read, or whose partitions are named, in one go.
+SESSIONS_PER_STEP = 5_000
+
+
+def database_of(location: str) -> str:
+    """The name of the catalogue database for the tables of one folder."""
+    return f"capture_{hashlib.sha256(location.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def create_tables(spark: SparkSession, warehouse: str, database: str | None = None) -> dict[str, str]:
+    """Register the telemetry tables of ``warehouse`` where they are missing; return their full names.
+
+    ``database`` defaults to one of the warehouse's own. A new registration
+    takes in the partitions that lie in the folder already.
+    """
+    database = database or database_of(warehouse)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = {}
+    for table, schema in TABLE_SCHEMAS.items():
+        names[table] = f"`{database}`.`{table}`"
+        if not spark.catalog.tableExists(f"{database}.{table}"):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            folder = f"{warehouse.rstrip('/')}/{table}"
+            make_folder(spark, folder)
+            location = folder.replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {names[table]} ({columns}, session_id string) USING parquet "
+                      f"PARTITIONED BY (session_id) LOCATION '{location}'")
+            spark.catalog.recoverPartitions(f"{database}.{table}")
+    return names
+
+
+def registered_sessions(spark: SparkSession, name: str) -> DataFrame:
+    """The sessions that have a partition in a registered table."""
+    return spark.sql(f"SHOW PARTITIONS {name}").select(F.substring("partition", len("session_id=") + 1, 1 << 30).alias("session_id"))
+
+
+def loaded_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The (session_id, table_name) pairs present in the telemetry tables of ``warehouse``."""
+    return reduce(DataFrame.unionByName, (
+        registered_sessions(spark, name).withColumn("table_name", F.lit(table))
+        for table, name in create_tables(spark, warehouse).items()))
+
+
+def add_sessions(spark: SparkSession, warehouse: str, table: str, rows: DataFrame, sessions: Iterable[str]) -> None:
+    """Write the rows of new sessions to a telemetry table and register a partition for each, also for those without rows.
+
+    A partition that a failed load left behind without registering it is
+    replaced, so repeating a load never doubles rows.
+    """
+    # Rebalance (not repartition) by session: adaptive execution splits
+    # a hot session over several tasks and files instead of one.
+    (rows.select(*TABLE_SCHEMAS[table].names, "session_id").hint("rebalance", "session_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("session_id").parquet(f"{warehouse.rstrip('/')}/{table}"))
+    name = create_tables(spark, warehouse)[table]
+    for batch in batched(sessions, SESSIONS_PER_STEP):
+        partitions = " ".join(f"PARTITION (session_id='{session}')" for session in batch)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
 def table_lines(tracker_lines: DataFrame, gripper_lines: DataFrame) -> dict[str, DataFrame]:
     """The lines of each telemetry table, with their session id."""
-    return {
-        "tracker_positions": tracker_lines,
-        "gripper1": gripper_lines.where(F.col("gripper") == 1).select("session_id", *GRIPPER_TABLE_COLUMNS),
-        "gripper2": gripper_lines.where(F.col("gripper") == 2).select("session_id", *GRIPPER_TABLE_COLUMNS),
-    }
+    return {"tracker_positions": tracker_lines, "gripper1": gripper_lines.where("gripper = 1"),
+            "gripper2": gripper_lines.where("gripper = 2")}
 
 
 def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataFrame, gripper_lines: DataFrame,
                    warehouse: str, loaded: DataFrame | None = None, root: str = "/data/sessions") -> DataFrame:
-    """Append new (session, table) pairs to three session-partitioned tables; report each pair.
+    """Add new (session, table) pairs to the three registered tables of ``warehouse``; report each pair.
 
     ``loaded`` holds the (session_id, table_name) pairs loaded before, by
-    default those that the tables of ``warehouse`` hold. Status is loaded, already_loaded or missing; rows counts the lines written.
+    default those that have a partition. Status is loaded, already_loaded or
+    missing; rows counts the lines written.
     """
     sessions = require_rows(discover_sessions(entries, root), "session folder")
-    listed = (entries.where(~F.col("is_dir")).select(F.col("parent"), F.col("name"))
-              .join(F.broadcast(spark.createDataFrame(list((v, k) for k, v in TELEMETRY_FILES.items()),
-                                                      "name string, table_name string")), "name")
-              .select(F.element_at(F.split("parent", "/"), -1).alias("session_id"), "parent", "table_name",
-                      F.lit(True).alias("listed")))
-    pairs = sessions.select("session_id", F.explode(F.array(*[F.lit(t) for t in TELEMETRY_FILES])).alias("table_name"))
-    pairs = pairs.join(listed.where(F.col("parent") == F.concat(F.lit(root.rstrip("/") + "/"), F.col("session_id")))
-                       .drop("parent"), ["session_id", "table_name"], "left")
+    names = create_tables(spark, warehouse)
     if loaded is None:
         loaded = loaded_pairs(spark, warehouse)
-    pairs = pairs.join(loaded.select("session_id", "table_name").distinct().withColumn("before", F.lit(True)),
-                       ["session_id", "table_name"], "left")
-    status = (F.when(F.col("before"), F.lit("already_loaded"))
-              .when(F.col("listed"), F.lit("loaded")).otherwise(F.lit("missing")))
-    plan = pairs.select("session_id", "table_name", status.alias("status")).persist()
-    try:
-        # Decide every pair before the first append changes what "loaded" means.
-        plan.count()
-        counts = []
-        for table, lines in table_lines(tracker_lines, gripper_lines).items():
-            new = plan.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("session_id")
-            rows = lines.join(new, "session_id", "left_semi")
-            # Rebalance (not repartition) by session: adaptive execution splits
-            # a hot session over several tasks and files instead of one.
-            (rows.hint("rebalance", "session_id").write.mode("append").partitionBy("session_id")
-             .parquet(f"{warehouse.rstrip('/')}/{table}"))
-            counts.append(rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("rows"))
-                          .withColumn("table_name", F.lit(table)))
-        written = counts[0].unionByName(counts[1]).unionByName(counts[2])
-        report = plan.join(written, ["session_id", "table_name"], "left").select(
-            "session_id", "table_name", "status",
-            F.when(F.col("status") == "loaded", F.coalesce("rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-            .alias("rows"))
-        return _materialize(spark, report, warehouse)
-    finally:
-        plan.unpersist()
-
-
-def _materialize(spark: SparkSession, report: DataFrame, warehouse: str) -> DataFrame:
-    """Write the load report next to the tables and read it back (it describes this load only)."""
-    import uuid
-    path = f"{warehouse.rstrip('/')}/_load_reports/{uuid.uuid4().hex}"
-    report.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def loaded_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The (session_id, table_name) pairs present in the telemetry tables of ``warehouse``."""
-    parts = []
-    for table in TELEMETRY_FILES:
-        path = f"{warehouse.rstrip('/')}/{table}"
-        try:
-            df = spark.read.parquet(path).select("session_id").distinct()
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            continue
-        parts.append(df.withColumn("table_name", F.lit(table)))
-    if not parts:
-        return spark.createDataFrame([], "session_id string, table_name string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def register_telemetry(spark: SparkSession, warehouse: str) -> dict[str, bool]:
-    """Create catalog tables over the telemetry folders when missing; recover their partitions."""
-    created = {}
-    for table in TELEMETRY_FILES:
-        path = f"{warehouse.rstrip('/')}/{table}"
-        exists = spark.catalog.tableExists(table)
-        if not exists:
-            spark.catalog.createTable(table, path=path, source="parquet")
-        try:
-            spark.catalog.recoverPartitions(table)
-        except Exception:
-            # Tables without catalog-managed partitions discover them on read.
-            pass
-        created[table] = not exists
-    return created
-
-
-def register_tables(spark: SparkSession, warehouse: str, datasets: dict[str, DataFrame]) -> DataFrame:
-    """Expose the telemetry tables and the BI datasets by name, creating missing names only.
-
-    Returns (name, kind, partitions): partitions counts the distinct sessions
-    of a telemetry table, NULL for BI datasets.
+    files = spark.createDataFrame([(v, k) for k, v in TELEMETRY_FILES.items()], "name string, table_name string")
+    listed = entries.where(~F.col("is_dir")).join(F.broadcast(files), "name").where(
+        F.col("parent").startswith(root.rstrip("/") + "/")).select(
+        F.substring("parent", len(root.rstrip("/")) + 2, 1 << 30).alias("session_id"), "table_name", F.lit(True).alias("listed"))
+    pairs = sessions.select("session_id", F.explode(F.array(*[F.lit(t) for t in TELEMETRY_FILES])).alias("table_name"))
+    # Decide every pair before the first write changes what "loaded" means.
+    plan = _written(pairs.join(listed, ["session_id", "table_name"], "left").join(
+        loaded.select("session_id", "table_name").distinct().withColumn("before", F.lit(True)), ["session_id", "table_name"], "left")
+        .select("session_id", "table_name", F.when(F.col("before"), "already_loaded").when(F.col("listed"), "loaded")
+                .otherwise("missing").alias("status")))
+    counts = []
+    for table, lines in table_lines(tracker_lines, gripper_lines).items():
+        new = plan.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("session_id")
+        if not new.isEmpty():
+            add_sessions(spark, warehouse, table, lines.join(new, "session_id", "left_semi"), (r.session_id for r in new.toLocalIterator()))
+            counts.append(spark.table(names[table]).join(new, "session_id", "left_semi").groupBy("session_id").agg(
+                F.count("*").alias("rows")).withColumn("table_name", F.lit(table)))
+    written = reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], PAIRS + ", rows bigint")
+    return plan.join(written, ["session_id", "table_name"], "left").select(
+        "session_id", "table_name", "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as they are now, from the shared folder."""
+    path = work_dir(df.sparkSession, "load-plan")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def load_session_folders(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Load the telemetry files of all session folders right under ``root``; report what each table then holds.
+
+    Only files of pairs without a partition are read. Returns a row for each
+    session folder and table: ``status`` (loaded, already_loaded, or missing
+    when the folder lacks the file), and ``rows``, ``first_ns`` and ``last_ns``
+    as read back from the registered table.
+    """
+    root = full_path(spark, root)
+    sessions = [(name,) for name, is_folder in folder_entries(spark, root)
+                if is_folder and re.fullmatch(SESSION_DIR_PATTERN, name)]
+    if not sessions:
+        raise ValueError(f"no session folder found in {root}")
+    names = create_tables(spark, warehouse)
+    found, before = spark.createDataFrame(sessions, "session_id string"), loaded_pairs(spark, warehouse)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", f"{{{','.join(TELEMETRY_FILES.values())}}}").load(literal(root)).select(
+        F.substring("path", len(root) + 2, 1 << 30).alias("file"))
+    file_of = F.create_map(*[F.lit(x) for pair in TELEMETRY_FILES.items() for x in pair])
+    pairs = found.withColumn("table_name", F.explode(F.map_keys(file_of))).withColumn(
+        "file", F.concat_ws("/", "session_id", file_of[F.col("table_name")]))
+    plan = _written(pairs.join(listed.withColumn("listed", F.lit(True)), "file", "left").join(
+        before.withColumn("before", F.lit(True)), ["session_id", "table_name"], "left").select(
+        "session_id", "table_name", "file", F.when(F.col("before"), "already_loaded").when(F.col("listed"), "loaded")
+        .otherwise("missing").alias("status")))
+    held = []
+    for table, name in names.items():
+        read = read_tracker_files if table == "tracker_positions" else read_gripper_files
+        new = plan.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("session_id", "file")
+        for batch in batched(new.toLocalIterator(), SESSIONS_PER_STEP):
+            add_sessions(spark, warehouse, table, read(spark, [literal(f"{root}/{row.file}") for row in batch]), (row.session_id for row in batch))
+        held.append(spark.table(name).groupBy("session_id").agg(
+            F.count("*").alias("rows"), F.min("timestamp_ns").alias("first_ns"), F.max("timestamp_ns").alias("last_ns"))
+            .withColumn("table_name", F.lit(table)))
+    return plan.join(reduce(DataFrame.unionByName, held), ["session_id", "table_name"], "left").select(
+        "session_id", "table_name", "status", F.coalesce("rows", F.lit(0)).alias("rows"), "first_ns", "last_ns")
+
+
+def register_tables(spark: SparkSession, warehouse: str, datasets: dict[str, DataFrame], database: str | None = None) -> DataFrame:
+    """Expose the telemetry tables and the BI datasets by name in one database, creating missing names only.
+
+    ``database`` defaults to the current one. Returns (name, kind, partitions): partitions counts the
+    distinct sessions of a telemetry table, NULL for BI datasets.
     """
-    register_telemetry(spark, warehouse)
+    database = database or spark.catalog.currentDatabase()
+    names = create_tables(spark, warehouse, database)
+    for name in names:
+        # Loads through another registration of the same folder add partitions that this one does not know yet.
+        spark.catalog.recoverPartitions(f"{database}.{name}")
     for name, df in datasets.items():
-        if not spark.catalog.tableExists(name):
-            df.createTempView(name)
-    parts = [spark.table(t).groupBy(F.lit(t).alias("name")).agg(F.count_distinct("session_id").alias("partitions"))
-             .select("name", F.lit("telemetry").alias("kind"), "partitions") for t in TELEMETRY_FILES]
-    names = spark.createDataFrame([(n, "bi") for n in datasets], "name string, kind string").withColumn(
-        "partitions", F.lit(None).cast("bigint"))
-    out = names
-    for p in parts:
-        out = p.unionByName(out)
-    return out
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            df.write.option("path", work_dir(spark, name)).saveAsTable(f"{database}.{name}")
+    counts = [spark.table(full).agg(F.count_distinct("session_id").alias("partitions")).select(
+        F.lit(name).alias("name"), F.lit("telemetry").alias("kind"), "partitions") for name, full in names.items()]
+    bi = spark.createDataFrame([(name, "bi", None) for name in datasets], "name string, kind string, partitions bigint")
+    return reduce(DataFrame.unionByName, [*counts, bi])

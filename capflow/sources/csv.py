@@ -35,16 +35,24 @@ def _folder(path_col: str = "_metadata.file_path"):
     return F.element_at(F.split(F.col(path_col), "/"), -2)
 
 
+def read_tracker_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The tracker files at these paths: session_id + 25 columns."""
+    return _reader(spark, TRACKER_SCHEMA).csv(paths).select(_folder().alias("session_id"), *TRACKER_SCHEMA.names)
+
+
+def read_gripper_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The gripper files at these paths: session_id, gripper (1 or 2) + 8 columns."""
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return _reader(spark, GRIPPER_SCHEMA).csv(paths).select(
+        _folder().alias("session_id"), F.regexp_extract(name, r"^pince([12])_data\.csv$", 1).cast("int").alias("gripper"),
+        *GRIPPER_SCHEMA.names)
+
+
 def read_tracker_csv(spark: SparkSession, root: str) -> DataFrame:
-    """All ``<root>/<session>/tracker_positions.csv`` files: session_id + 25 columns."""
-    df = _reader(spark, TRACKER_SCHEMA).csv(f"{root.rstrip('/')}/*/{TRACKER_FILE}")
-    return df.select(_folder().alias("session_id"), *[F.col(f.name) for f in TRACKER_SCHEMA.fields])
+    """All ``<root>/<session>/tracker_positions.csv`` files."""
+    return read_tracker_files(spark, f"{root.rstrip('/')}/*/{TRACKER_FILE}")
 
 
 def read_gripper_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Both gripper files of every session: session_id, gripper (1 or 2) + 8 columns."""
-    df = _reader(spark, GRIPPER_SCHEMA).csv(f"{root.rstrip('/')}/*/{GRIPPER_FILE_GLOB}")
-    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-    return df.select(_folder().alias("session_id"),
-                     F.regexp_extract(name, r"^pince([12])_data\.csv$", 1).cast("int").alias("gripper"),
-                     *[F.col(f.name) for f in GRIPPER_SCHEMA.fields])
+    """Both gripper files of every session."""
+    return read_gripper_files(spark, f"{root.rstrip('/')}/*/{GRIPPER_FILE_GLOB}")
