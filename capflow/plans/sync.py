@@ -19,7 +19,7 @@ from capflow.operators.merge import keep_last, upsert
 from capflow.session import ensure_conf
 from capflow.sources.documents import documents
 from capflow.sources.listing import MAX_DEPTH, changed_files, scan_layers
-from capflow.sources.store import TableStore
+from capflow.sources.store import Merge, TableStore
 
 SESSION_COLUMNS = ["layer", "session_id", "source_path", "scenario", "start_time", "end_time", "trigger_time",
                    "duration_seconds", "failed", "video_width", "video_height", "video_fps", "synced_at",
@@ -124,10 +124,11 @@ def _new_entries(store: TableStore, listing: DataFrame, state: DataFrame, max_de
     return new.join(suspects, "path", "left").withColumn("suspect", F.coalesce("suspect", F.lit(False)))
 
 
-def _latest_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored and new rows by key: the latest run wins, within a run the greatest (mtime, path)."""
-    rows = stored.unionByName(batch.select(*stored.columns))
-    return keep_last(rows, keys, [F.col("synced_at"), F.col("mtime"), F.col("source_path")])
+def _merge(store: TableStore, table: str, rows: DataFrame, keys: list[str], order: list[str]) -> Merge:
+    """New rows for a table of which the greatest by ``order`` stays for each key, whether it is stored or new."""
+    stored = _table(store, table)
+    return Merge(rows.select(*stored.columns), keys,
+                 lambda held, new: keep_last(held.unionByName(new), keys, [F.col(c) for c in order]), stored)
 
 
 def file_state(store: TableStore, initial: DataFrame | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
     changed it wins; the file state takes the last cleanly read changed
     version of each path. Texts of unchanged files are neither read nor
     parsed, and each distinct version is parsed once, however many runs list
-    it. Data, report and file state are published in one commit, so a crash
+    it. Only the parts of the tables that changed files fall into are written. Data, report and file state are published in one commit, so a crash
     leaves all of them as they were.
     """
     state = file_state(store, initial_state)
@@ -173,14 +174,14 @@ def apply_listings(store: TableStore, listing: DataFrame, max_depth: int = MAX_D
                 .join(versions, ["path", "version"]))
         flat = {"sessions": manifest_sessions(read), "cameras": manifest_cameras(read),
                 "trackers": manifest_trackers(read)}
-        listed = _table(store, "last_listed").unionByName(entries.select("path", "listed_at"))
         data = {"sync_report": _report(store, entries, changes, flat)}
-        after = {"last_listed": listed.groupBy("path").agg(F.max("listed_at").alias("listed_at")), **first_state}
+        after = {"last_listed": _merge(store, "last_listed", entries.select("path", "listed_at"), ["path"], ["listed_at"]), **first_state}
         if not changes.where("ok").isEmpty():
-            data |= {name: _latest_of(_table(store, name), rows, TABLE_KEYS[name]) for name, rows in flat.items()}
+            newest = ["synced_at", "mtime", "source_path"]
+            data |= {name: _merge(store, name, rows, TABLE_KEYS[name], newest) for name, rows in flat.items()}
             latest = keep_last(changes.where("ok").select("path", "mtime", F.col("listed_at").alias("synced_at")),
                                ["path"], [F.col("synced_at")])
-            after["scan_state"] = upsert(state, latest, ["path"])
+            after["scan_state"] = Merge(latest, ["path"], lambda stored, new: upsert(stored, new, ["path"]), state)
         # The file state is written after the data that it vouches for.
         staged = store.stage_all(data)
         store.commit({**staged, **store.stage_all(after)})
