@@ -16,10 +16,15 @@ from capflow.functions.jsontext import as_object_map, as_text, json_kind, truthy
 
 def _stage(docs: DataFrame, keys: list[str]) -> DataFrame:
     """Pull top-level keys out of ``body`` as variant columns and compute their kinds once."""
-    staged = docs.select("oid", "body", *[F.col("body")[k].alias(f"v_{k}") for k in keys])
+    staged = docs.select("*", *[F.col("body")[k].alias(f"v_{k}") for k in keys])
     return with_kinds(staged, [f"v_{k}" for k in keys])
 
 
+def _version(docs: DataFrame) -> list[str]:
+    """The columns that tell versions of a document apart; they stay behind the typed ones."""
+    return [c for c in docs.columns if c not in ("oid", "body")]
+
+
 def _v(key: str) -> Column:
     return F.col(f"v_{key}")
 
@@ -59,6 +64,7 @@ def normalize_feed_sessions(docs: DataFrame) -> DataFrame:
         _hour().alias("hour"),
         _text("month").alias("month"),
         F.to_json("body").alias("raw_doc"),
+        *_version(docs),
     )
 
 
@@ -80,6 +86,7 @@ def normalize_session_stats(docs: DataFrame) -> DataFrame:
         _hour().alias("hour"),
         coerce.as_timestamp(_v("ingested_at"), _k("ingested_at")).alias("ingested_at"),
         F.to_json("body").alias("raw_doc"),
+        *_version(docs),
     )
 
 
@@ -102,6 +109,7 @@ def normalize_operators(docs: DataFrame) -> DataFrame:
         coerce.as_decimal(F.col("cost"), F.col("k_cost")).alias("hourly_cost"),
         as_text(F.col("currency_v"), F.col("k_currency_v")).alias("currency"),
         F.to_json("body").alias("raw_doc"),
+        *_version(docs),
     )
 
 

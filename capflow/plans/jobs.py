@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from capflow.functions.jsontext import sanitize_json
 from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
-from capflow.plans import history, publish, refresh, sync, telemetry_tables
+from capflow.plans import history, publish, refresh, restate, sync, telemetry_tables
+from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS
 from capflow.plans.warehouse import Warehouse, shared_dir
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
 from capflow.sources.documents import COLLECTIONS, documents, read_documents as read_document_exports
 from capflow.sources.store import TableStore
-from capflow.sources.tables import read_table, stream_path
-from capflow.streaming import documents as document_stream, manifests as manifest_stream
+from capflow.sources.tables import read_table, stream_path, written
+from capflow.streaming import collections as collection_stream, documents as document_stream, manifests as manifest_stream
 
 STAGING_CUTOFF = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -550,3 +551,33 @@ def sync_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   work_dir(spark, "stream-ckpt"), available_now=True)
     query.awaitTermination()
     return store.read(document_stream.TABLE)
+
+
+def sync_collections_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the continuous load of all collections over their written versions once to completion.
+
+    Returns the rows of the three staging tables in one shape.
+    """
+    store = TableStore(spark, work_dir(spark, "stream-collections"))
+    query = collection_stream.sync_collections_stream(spark, stream_path(data_dir, "doc_changes"), store,
+                                                      work_dir(spark, "stream-ckpt"), available_now=True)
+    query.awaitTermination()
+    types = {"duration_s": "double", "failed": "boolean", "hourly_cost": "decimal(12,4)"}
+    tables = []
+    for name, collection in STAGED_COLLECTIONS.items():
+        table = store.read(name)
+        values = [F.col(c) if c in table.columns else F.lit(None).cast(kind).alias(c) for c, kind in types.items()]
+        tables.append(table.select(F.lit(name).alias("staging_table"), F.col(collection.key).alias("row_key"),
+                                   F.col(collection.document_id).alias("mongo_id"), "written_at", *values, "raw_doc"))
+    return tables[0].unionByName(tables[1]).unionByName(tables[2])
+
+
+def restate_daily_kpis(spark: SparkSession, data_dir: str, cutoff: datetime = STAGING_CUTOFF) -> DataFrame:
+    """Publish the daily station KPIs as of ``cutoff``, then correct the days that later document versions changed."""
+    ensure_conf(spark)
+    changes = read_table(spark, data_dir, "doc_changes")
+    before = written(restate.sessions_of(changes.where(F.col("written_at") <= F.lit(cutoff))), "sessions-before")
+    after = written(restate.sessions_of(changes), "sessions-after")
+    target = work_dir(spark, "daily-kpis")
+    restate.publish_days(before, target)
+    return restate.restate_daily_kpis(before, after, target)

@@ -22,6 +22,7 @@ from capflow.sources.csv import GRIPPER_SCHEMA, TRACKER_SCHEMA, read_gripper_fil
 from capflow.sources.folders import entries as folder_entries
 from capflow.sources.folders import full_path, literal, make_folder
 from capflow.sources.listing import SESSION_DIR_PATTERN, discover_sessions, require_rows
+from capflow.sources.tables import written
 
 TELEMETRY_FILES = {"tracker_positions": "tracker_positions.csv", "gripper1": "pince1_data.csv",
                    "gripper2": "pince2_data.csv"}
@@ -110,10 +111,10 @@ def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataF
         F.substring("parent", len(root.rstrip("/")) + 2, 1 << 30).alias("session_id"), "table_name", F.lit(True).alias("listed"))
     pairs = sessions.select("session_id", F.explode(F.array(*[F.lit(t) for t in TELEMETRY_FILES])).alias("table_name"))
     # Decide every pair before the first write changes what "loaded" means.
-    plan = _written(pairs.join(listed, ["session_id", "table_name"], "left").join(
+    plan = written(pairs.join(listed, ["session_id", "table_name"], "left").join(
         loaded.select("session_id", "table_name").distinct().withColumn("before", F.lit(True)), ["session_id", "table_name"], "left")
         .select("session_id", "table_name", F.when(F.col("before"), "already_loaded").when(F.col("listed"), "loaded")
-                .otherwise("missing").alias("status")))
+                .otherwise("missing").alias("status")), "load-plan")
     counts = []
     for table, lines in table_lines(tracker_lines, gripper_lines).items():
         new = plan.where((F.col("table_name") == table) & (F.col("status") == "loaded")).select("session_id")
@@ -121,18 +122,11 @@ def load_telemetry(spark: SparkSession, entries: DataFrame, tracker_lines: DataF
             add_sessions(spark, warehouse, table, lines.join(new, "session_id", "left_semi"), (r.session_id for r in new.toLocalIterator()))
             counts.append(spark.table(names[table]).join(new, "session_id", "left_semi").groupBy("session_id").agg(
                 F.count("*").alias("rows")).withColumn("table_name", F.lit(table)))
-    written = reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], PAIRS + ", rows bigint")
-    return plan.join(written, ["session_id", "table_name"], "left").select(
+    held = reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], PAIRS + ", rows bigint")
+    return plan.join(held, ["session_id", "table_name"], "left").select(
         "session_id", "table_name", "status", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` as they are now, from the shared folder."""
-    path = work_dir(df.sparkSession, "load-plan")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def load_session_folders(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     """Load the telemetry files of all session folders right under ``root``; report what each table then holds.
 
@@ -154,10 +148,10 @@ def load_session_folders(spark: SparkSession, root: str, warehouse: str) -> Data
     file_of = F.create_map(*[F.lit(x) for pair in TELEMETRY_FILES.items() for x in pair])
     pairs = found.withColumn("table_name", F.explode(F.map_keys(file_of))).withColumn(
         "file", F.concat_ws("/", "session_id", file_of[F.col("table_name")]))
-    plan = _written(pairs.join(listed.withColumn("listed", F.lit(True)), "file", "left").join(
+    plan = written(pairs.join(listed.withColumn("listed", F.lit(True)), "file", "left").join(
         before.withColumn("before", F.lit(True)), ["session_id", "table_name"], "left").select(
         "session_id", "table_name", "file", F.when(F.col("before"), "already_loaded").when(F.col("listed"), "loaded")
-        .otherwise("missing").alias("status")))
+        .otherwise("missing").alias("status")), "load-plan")
     held = []
     for table, name in names.items():
         read = read_tracker_files if table == "tracker_positions" else read_gripper_files

@@ -27,19 +27,20 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select(oid.alias("oid"), "doc").where(F.col("oid").isNotNull())
 
 
-def documents(exports: DataFrame, drop_keys: tuple[str, ...] = SECRET_KEYS) -> DataFrame:
+def documents(exports: DataFrame, drop_keys: tuple[str, ...] = SECRET_KEYS, version: tuple[str, ...] = ()) -> DataFrame:
     """Distinct documents of one export: (oid, body map<string,variant>).
 
     Repeated lines of one document are the same document, so each oid is
-    kept once; the shuffle on ``oid`` is the only one. Secret keys are removed
-    from the body before anything else sees it.
+    kept once, or once for each value of the ``version`` columns, which stay;
+    the shuffle on them is the only one. Secret keys are removed from the body
+    before anything else sees it.
     """
-    deduped = with_parsed_json(exports.dropDuplicates(["oid"]), sanitize_json(F.col("doc")), "_value", "_ok")
+    deduped = with_parsed_json(exports.dropDuplicates(["oid", *version]), sanitize_json(F.col("doc")), "_value", "_ok")
     body = F.try_variant_get(F.col("_value"), "$", "map<string,variant>")
     if drop_keys:
         secrets = F.array(*[F.lit(k) for k in drop_keys])
         body = F.map_filter(body, lambda k, v: ~F.array_contains(secrets, k))
-    return deduped.select("oid", body.alias("body"))
+    return deduped.select("oid", body.alias("body"), *version)
 
 
 def read_documents(feed: DataFrame, stats: DataFrame, operators: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capflow.session import work_dir
+
 # Input tables: telemetry lines, the telemetry root listing, manifest
 # listings of the storage layers with their file state, and the three
 # document-collection exports.
@@ -18,6 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` as they are now, written to the shared folder, so that they are computed once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """The path of a table for a file stream, whether it is stored as one file or as a folder of files.
 
