@@ -98,3 +98,47 @@ def frames_with_grippers(tracker: DataFrame, gripper: DataFrame) -> DataFrame:
     return found.select(*FRAME_COLUMNS, *[c for n in GRIPPERS for c in (
         F.col(f"g{n}.ouverture_mm").alias(f"gripper{n}_ouverture_mm"), F.col(f"g{n}.angle_deg").alias(f"gripper{n}_angle_deg"),
         (F.col("timestamp_ns") - F.col(f"g{n}.at")).alias(f"gripper{n}_age_ns"))])
+
+
+#: The chart series of tracker lines and of gripper lines.
+TRACKER_SERIES = [f"tracker_1_{c}" for c in "xyz"]
+GRIPPER_SERIES = ["ouverture_mm", "angle_deg"]
+
+
+def _reduce(lines: DataFrame, series: list[str], buckets: int) -> DataFrame:
+    """The buckets of (`session_id`, `source`, `x`) lines with one column for each series.
+
+    All series are summed up side by side, so each line is read once. Partial
+    sums are made before the shuffle, which spreads a long recording over tasks.
+    """
+    key = ["session_id", "source"]
+    lines = lines.where(F.col("x").isNotNull())
+    ends = lines.groupBy(*key).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    place = F.when(F.col("hi") == F.col("lo"), 0).when(F.col("x") == F.col("hi"), buckets - 1).otherwise(
+        F.expr(f"(x - lo) * {buckets} div (hi - lo)")).cast("int")
+    measures = []
+    for name in series:
+        value = F.when(~F.isnan(name), F.col(name))
+        at = lambda *parts, value=value: F.when(value.isNotNull(), F.struct(*parts))
+        measures.append(F.struct(
+            F.lit(name).alias("series"), F.count(value).alias("points"),
+            F.min(at(F.col("x").alias("x"), value.alias("value"))).alias("first"), F.max(at(F.col("x").alias("x"), value.alias("value"))).alias("last"),
+            F.min(at(value.alias("value"), F.col("x").alias("x"))).alias("min"), F.max(at(value.alias("value"), (-F.col("x")).alias("x"))).alias("max")
+        ).alias(name))
+    summed = lines.join(ends, key).groupBy(*key, place.alias("bucket")).agg(*measures)
+    return summed.select(*key, "bucket", F.inline(F.array(*series))).where("points > 0")
+
+
+def reduce_telemetry_series(tracker: DataFrame, gripper: DataFrame, buckets: int = 100) -> DataFrame:
+    """Every session's chart series in at most ``buckets`` stretches of equal width, each with its ends and extremes.
+
+    A chart of these points shows the same outline as one of all lines. Missing
+    values and NaN are left out; of equal extremes, the first is given.
+    """
+    frames = tracker.select("session_id", F.lit("tracker").alias("source"), F.col("frame_number").cast("bigint").alias("x"), *TRACKER_SERIES)
+    samples = gripper.select("session_id", F.concat(F.lit("gripper"), F.col("gripper").cast("string")).alias("source"),
+                             F.col("t_ms").alias("x"), *[F.col(c).cast("double").alias(c) for c in GRIPPER_SERIES])
+    return _reduce(frames, TRACKER_SERIES, buckets).unionByName(_reduce(samples, GRIPPER_SERIES, buckets)).select(
+        "session_id", "source", "series", "bucket", "points", F.col("first.x").alias("first_x"), F.col("first.value").alias("first_value"),
+        F.col("last.x").alias("last_x"), F.col("last.value").alias("last_value"), F.col("min.x").alias("min_x"),
+        F.col("min.value").alias("min_value"), (-F.col("max.x")).alias("max_x"), F.col("max.value").alias("max_value"))

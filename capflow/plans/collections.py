@@ -7,6 +7,7 @@ document id wins, then the latest version, and the winner is taken whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,19 @@ def latest_versions(versions: DataFrame, table: str, *then: Column) -> DataFrame
     return keep_last(versions, [collection.key], [F.col(collection.document_id), F.col("written_at"), *then])
 
 
-def merge_changes(store: TableStore, changes: DataFrame) -> None:
+def merge_changes(store: TableStore, changes: DataFrame, now: datetime | None = None) -> None:
     """Merge written versions into the three staging tables and publish these together.
 
+    Rows that change take ``now``, by default the time of the merge, as load time.
+
     A stored row stays unless a version beats it, so versions that were merged
     before change nothing, its load time included. Only the parts of the tables
     that the versions' keys fall into are written.
     """
+    loaded_at = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+
     def merge(table: str) -> Merge:
-        rows = typed_versions(changes, table).withColumns({"loaded_at": F.current_timestamp(), "_stored": F.lit(0)})
+        rows = typed_versions(changes, table).withColumns({"loaded_at": loaded_at, "_stored": F.lit(0)})
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return latest_versions(stored.withColumn("_stored", F.lit(1)).unionByName(new), table, F.col("_stored")).drop("_stored")

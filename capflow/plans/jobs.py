@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from capflow.functions.jsontext import sanitize_json
 from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
-from capflow.plans import history, publish, refresh, restate, sync, telemetry_tables
-from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS
+from capflow.plans import capture_fact, history, publish, refresh, restate, sync, telemetry_tables
+from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS, merge_changes
 from capflow.plans.warehouse import Warehouse, shared_dir
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
@@ -581,3 +581,30 @@ def restate_daily_kpis(spark: SparkSession, data_dir: str, cutoff: datetime = ST
     target = work_dir(spark, "daily-kpis")
     restate.publish_days(before, target)
     return restate.restate_daily_kpis(before, after, target)
+
+
+def refresh_capture_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the fact and both rollups current over all listing runs and document changes; report what each run changed.
+
+    A last run takes in the documents written after the last listing.
+    """
+    ensure_conf(spark)
+    listing, changes = _listing(spark, data_dir), read_table(spark, data_dir, "doc_changes")
+    runs = [r.run_at for r in listing.select(F.col("listed_at").alias("run_at")).distinct().orderBy("run_at").collect()]
+    last_written = changes.agg(F.max("written_at")).first()[0]
+    if last_written is not None and (not runs or last_written > runs[-1]):
+        runs.append(last_written)
+    store = TableStore(spark, work_dir(spark, "fact"))
+    before = F.lit(True)
+    for run in runs:
+        until = F.col("written_at") <= F.lit(run)
+        sync.apply_listings(store, listing.where(F.col("listed_at") == F.lit(run)), initial_state=read_table(spark, data_dir, "scan_cache"))
+        merge_changes(store, changes.where(before & until), run)
+        capture_fact.refresh_fact(store, run)
+        before = ~until
+    return store.read("fact_runs")
+
+
+def reduce_telemetry_series(spark: SparkSession, data_dir: str, buckets: int = 100) -> DataFrame:
+    """Every session's chart series in at most ``buckets`` stretches that keep all extremes."""
+    return recording.reduce_telemetry_series(_tracker(spark, data_dir), _gripper(spark, data_dir), buckets)

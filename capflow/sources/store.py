@@ -35,8 +35,8 @@ PARTS = 16
 class Merge:
     """New rows for a table that is split by a hash of ``keys``.
 
-    ``combine`` gives the rows of a part from its stored and its new ones and
-    deletes no key. ``initial`` stands in for the table while there is none.
+    ``combine`` gives the rows of the touched parts from their stored and new
+    ones. ``initial`` stands in for the table while there is none.
     """
     rows: DataFrame
     keys: list[str]
@@ -71,7 +71,10 @@ class TableStore:
 
     def read(self, table: str, parts: list[int] | None = None) -> DataFrame:
         """The rows of a table, or of the given parts of a split one."""
-        version = self._current[table]
+        return self.read_version(self._current[table], parts)
+
+    def read_version(self, version: str | dict, parts: list[int] | None = None) -> DataFrame:
+        """The rows of a version, published or not."""
         if isinstance(version, str):
             return self.spark.read.parquet(version)
         schema = StructType.fromJson(json.loads(version["schema"]))
@@ -106,11 +109,13 @@ class TableStore:
         met = merge.rows.select(part.alias("part"))
         touched = [r.part for r in (met if split else met.union(stored.select(part))).distinct().collect()]
         combined = merge.combine(self.read(table, touched) if split else stored, merge.rows)
-        kept = before["folders"] if split else {}
+        kept = {p: folder for p, folder in before["folders"].items() if int(p) not in touched} if split else {}
         if touched:
             folder = self._new_folder(table)
-            combined.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-            kept = kept | {str(p): f"{folder}/part={p}" for p in touched}
+            dealt = combined.withColumn("part", part)
+            dealt.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            filled = self.spark.read.schema(dealt.schema).parquet(folder).select("part").distinct().collect()
+            kept |= {str(r.part): f"{folder}/part={r.part}" for r in filled}
         return {"parts": parts, "schema": combined.schema.json(), "folders": kept}
 
     def commit(self, versions: dict[str, str | dict]) -> None:

@@ -69,3 +69,31 @@ def test_frames_take_the_latest_reading(spark, small_blocks):
     expected = [(*f, *latest(f[0], f[2], 1), *latest(f[0], f[2], 2)) for f in frames]
     found = [tuple(r)[:3] + tuple(r)[12:] for r in recording.frames_with_grippers(tracker, gripper).collect()]
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def test_reduced_series_keep_ends_and_extremes(spark):
+    rng = random.Random(9)
+    nan = float("nan")
+    value = lambda: rng.choice([None, nan, float(rng.randint(-3, 3))])
+    frames = [(s, rng.choice([None, rng.randint(-5, 60)]), value(), value(), None) for s in ("a", "b") for _ in range(90)]
+    frames += [("lone", 7, 1.0, nan, None), ("lone", 7, 2.0, None, None)]
+    samples = [("a", g, rng.randint(0, 1000), value(), value()) for g in (1, 2) for _ in range(60)]
+    tracker = spark.createDataFrame(frames, "session_id string, frame_number int, tracker_1_x double, tracker_1_y double, tracker_1_z double")
+    gripper = spark.createDataFrame(samples, "session_id string, gripper int, t_ms long, ouverture_mm double, angle_deg double")
+    lines = [(s, "tracker", x, dict(zip(recording.TRACKER_SERIES, values, strict=True))) for s, x, *values in frames]
+    lines += [(s, f"gripper{g}", x, dict(zip(recording.GRIPPER_SERIES, values, strict=True))) for s, g, x, *values in samples]
+    ends, points = {}, {}
+    for s, source, x, _ in lines:
+        if x is not None:
+            lo, hi = ends.get((s, source), (x, x))
+            ends[s, source] = min(lo, x), max(hi, x)
+    for s, source, x, series in lines:
+        for name, v in series.items():
+            if x is not None and v is not None and v == v:
+                lo, hi = ends[s, source]
+                bucket = 0 if hi == lo else 9 if x == hi else (x - lo) * 10 // (hi - lo)
+                points.setdefault((s, source, name, bucket), []).append((x, v))
+    want = {key: (len(found), *min(found), *max(found), *min((v, x) for x, v in found)[::-1],
+                  *(lambda best: (-best[1], best[0]))(max((v, -x) for x, v in found))) for key, found in points.items()}
+    got = {tuple(r[:4]): tuple(r[4:]) for r in recording.reduce_telemetry_series(tracker, gripper, 10).collect()}
+    assert got == want
