@@ -36,14 +36,15 @@ def sanitize_json(text: Column) -> Column:
 
 
 def with_plain_numbers(text: Column) -> Column:
-    """JSON text in which equal numbers are written alike: without exponent or closing zeros where 38 digits can hold them."""
+    """JSON text in which equal numbers are written alike: in their shortest form, with an exponent only below 1e-6 and from 1e21 on."""
     def plain(token: Column) -> Column:
         value = token.try_cast("double")
-        whole, part = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,18)")
-        written = (F.when(~token.contains("E"), token).when(whole.cast("double") == value, whole.cast("string"))
-                   .when(part.cast("double") == value, part.cast("string")).otherwise(token))
-        short = F.regexp_replace(F.regexp_replace(written, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-        return F.when(token.rlike("^-?[0-9]"), F.when(value == 0, F.lit("0")).otherwise(short)).otherwise(token)
+        size = F.abs(value)
+        exact = F.when(size >= 1, token.try_cast("decimal(38,16)").cast("string")).otherwise(token.try_cast("decimal(38,37)").cast("string"))
+        short = F.regexp_replace(F.replace(F.replace(token, F.lit(".0E"), F.lit("E")), F.lit("E-"), F.lit("e-")), "E", "e+")
+        written = F.when(~token.contains("E"), token).when((size >= 1e-6) & (size < 1e21), exact).otherwise(short)
+        closed = F.regexp_replace(F.regexp_replace(written, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+        return F.when(token.rlike("^-?[0-9]"), F.when(value == 0, F.lit("0")).otherwise(closed)).otherwise(token)
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0)), plain), "")
 
