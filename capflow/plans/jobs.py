@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,11 +177,12 @@ def upsert_staging(spark: SparkSession, data_dir: str, now=None, cutoff=STAGING_
 
 
 def document_coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values the staging columns cannot type, also written to a quarantine table."""
-    ensure_conf(spark)
-    store = TableStore(spark, work_dir(spark, "staging"))
-    store.write({"quarantine_document_values": docops.document_coercion_failures(_all_documents(spark, data_dir))})
-    return store.read("quarantine_document_values")
+    """Values the staging columns cannot type, also written to a quarantine table next to the staging tables."""
+    wh = Warehouse(spark, data_dir)
+    wh.staging_tables()
+    if not wh.store.exists("quarantine_document_values"):
+        wh.store.write({"quarantine_document_values": docops.document_coercion_failures(_all_documents(spark, data_dir))})
+    return wh.store.read("quarantine_document_values")
 
 
 def sync_documents(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -275,13 +277,15 @@ def upsert_devices(spark: SparkSession, data_dir: str, kind: str = "camera", now
 
 
 def update_scan_state(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Sync the current listing for the first time and return the file state, which is written after the manifests' rows."""
     ensure_conf(spark)
     state = read_table(spark, data_dir, "scan_cache").select(*sync.STATE_COLUMNS)
-    files = listing.changed_files(_current_files(spark, data_dir), state)
-    processed = manifests.read_manifests(files).where(F.col("error").isNull()).select("path", "mtime")
+    changed = manifests.read_manifests(listing.changed_files(_current_files(spark, data_dir), state))
     if now is None:
         now = _listing(spark, data_dir).agg(F.max("listed_at")).first()[0]
-    return upsert(state, processed, ["path"], ("synced_at", F.lit(now).cast("timestamp")))
+    store = TableStore(spark, work_dir(spark, "file-state"))
+    sync.write_manifests(store, changed, F.lit(now).cast("timestamp"), {}, state)
+    return store.read("scan_state")
 
 
 def sync_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +412,14 @@ def _default_session(spark, data_dir) -> str:
 
 
 def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.distinct_sessions(_tracker(spark, data_dir))
+    """The session ids of the tracker table, newest first; none while there is no such table."""
+    try:
+        tracker = _tracker(spark, data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "session_id string")
+    return telemetry.distinct_sessions(tracker)
 
 
 def tracker_page(spark: SparkSession, data_dir: str, session_id: str | None = None, limit: int = 100,

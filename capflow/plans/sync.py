@@ -237,15 +237,21 @@ def full_manifest_load(spark: SparkSession, listing: DataFrame, store: TableStor
         now = listing.agg(F.max("listed_at")).first()[0]
     stamp = F.lit(now).cast("timestamp")
     current = scan_layers(listing, max_depth, keep=["content"])
-    parsed = read_manifests(current)
+    write_manifests(store, read_manifests(current), stamp, {"last_listed": listing.groupBy("path").agg(F.max("listed_at").alias("listed_at"))})
+    return synced_table(store, "sessions")
+
+
+def write_manifests(store: TableStore, parsed: DataFrame, stamp: Column, after: dict[str, DataFrame], state: DataFrame | None = None) -> None:
+    """Replace sessions, cameras and trackers by those of the parsed files, then write the file state and publish all together.
+
+    The file state takes the file time of every file that was read cleanly;
+    the rest of ``state`` stays in it. Tables in ``after`` are written with it.
+    """
     batch = flatten_batch(parsed)
     tables = {"sessions": batch.sessions, "cameras": batch.cameras, "trackers": batch.trackers}
-    staged = store.stage_all({name: df.withColumn("synced_at", stamp).select(*_table(store, name).columns)
-                              for name, df in tables.items()})
-    state = parsed.where(F.col("error").isNull()).select("path", "mtime", stamp.alias("synced_at"))
-    listed = listing.groupBy("path").agg(F.max("listed_at").alias("listed_at"))
-    store.commit({**staged, **store.stage_all({"scan_state": state, "last_listed": listed})})
-    return synced_table(store, "sessions")
+    staged = store.stage_all({name: df.withColumn("synced_at", stamp).select(*_table(store, name).columns) for name, df in tables.items()})
+    read = parsed.where(F.col("error").isNull()).select("path", "mtime", stamp.alias("synced_at"))
+    store.commit({**staged, **store.stage_all({"scan_state": read if state is None else upsert(state, read, ["path"]), **after})})
 
 
 # -- documents -----------------------------------------------------------------
