@@ -17,11 +17,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capflow.operators import sums
 from capflow.session import work_dir
 from capflow.sources.csv import GRIPPER_SCHEMA, TRACKER_SCHEMA, read_gripper_files, read_tracker_files
 from capflow.sources.folders import entries as folder_entries
 from capflow.sources.folders import full_path, literal, make_folder
 from capflow.sources.listing import SESSION_DIR_PATTERN, discover_sessions, require_rows
+from capflow.sources.store import Merge, TableStore
 from capflow.sources.tables import written
 
 TELEMETRY_FILES = {"tracker_positions": "tracker_positions.csv", "gripper1": "pince1_data.csv",
@@ -87,6 +89,29 @@ def add_sessions(spark: SparkSession, warehouse: str, table: str, rows: DataFram
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
+def stored_sums(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The sums of all loaded sessions, `tracker_sums` and `gripper_sums` (see :mod:`capflow.operators.sums`).
+
+    Sessions loaded since the last call are summed up first; lines summed up
+    before are not read again.
+    """
+    names, store = create_tables(spark, warehouse), TableStore(spark, f"{warehouse.rstrip('/')}/_sums")
+    loaded = written(loaded_pairs(spark, warehouse), "loaded-pairs")
+    done = store.read("summed") if store.exists("summed") else loaded.limit(0)
+    new = written(loaded.join(done, ["session_id", "table_name"], "left_anti"), "new-pairs")
+    if new.isEmpty() and store.exists("summed"):
+        return {table: store.read(table) for table in ("tracker_sums", "gripper_sums")}
+
+    def lines(table: str) -> DataFrame:
+        return spark.table(names[table]).join(new.where(F.col("table_name") == table).select("session_id"), "session_id", "left_semi")
+
+    grippers = lines("gripper1").withColumn("gripper", F.lit(1)).unionByName(lines("gripper2").withColumn("gripper", F.lit(2)))
+    fresh = {"tracker_sums": sums.tracker_sums(lines("tracker_positions")), "gripper_sums": sums.gripper_sums(grippers), "summed": new}
+    # Each session and file is summed up once, so new rows stand beside the stored ones.
+    store.write({table: Merge(rows, ["session_id"], DataFrame.unionByName, rows.limit(0)) for table, rows in fresh.items()})
+    return {table: store.read(table) for table in ("tracker_sums", "gripper_sums")}
+
+
 def table_lines(tracker_lines: DataFrame, gripper_lines: DataFrame) -> dict[str, DataFrame]:
     """The lines of each telemetry table, with their session id."""
     return {"tracker_positions": tracker_lines, "gripper1": gripper_lines.where("gripper = 1"),
