@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capflow.functions.coerce import trim_ws
 from capflow.operators.telemetry import POSE, TRACKERS
 
 GRIPPERS = (1, 2)
@@ -100,6 +101,35 @@ def frames_with_grippers(tracker: DataFrame, gripper: DataFrame) -> DataFrame:
         (F.col("timestamp_ns") - F.col(f"g{n}.at")).alias(f"gripper{n}_age_ns"))])
 
 
+def gripper_on_spans(gripper: DataFrame) -> DataFrame:
+    """The stretches during which each gripper's switch stayed on, numbered by time, with their range of opening.
+
+    Lines of one time are one reading, which is on if any of them is. Gaps in
+    time do not end a span; only a reading that is off does.
+    """
+    key = ["session_id", "gripper"]
+    state = F.upper(trim_ws(F.col("sw")))
+    opening = F.when((state == "ON") & ~F.isnan("ouverture_mm"), F.col("ouverture_mm"))
+    readings = gripper.where(F.col("timestamp_ns").isNotNull() & state.isin("ON", "OFF")).groupBy(*key, F.col("timestamp_ns").alias("at")).agg(
+        F.max(state == "ON").alias("on"), F.min(opening).alias("lo"), F.max(opening).alias("hi")).withColumn("block", F.floor(F.col("at") / BLOCK_NS))
+    in_block = Window.partitionBy(*key, "block").orderBy("at")
+    begins = F.col("on") & ~F.coalesce(F.lag("on").over(in_block), F.lit(False))
+    begun = readings.withColumn("begins", begins).withColumn("span", F.sum(F.col("begins").cast("long")).over(in_block))
+
+    # A block that begins while the switch is on goes on with the last span of the block before.
+    by_block = Window.partitionBy(*key).orderBy("block")
+    edges = begun.groupBy(*key, "block").agg(F.min_by("on", "at").alias("first"), F.max_by("on", "at").alias("last"), F.max("span").alias("spans"))
+    linked = edges.withColumn("goes_on", (F.col("first") & F.coalesce(F.lag("last").over(by_block), F.lit(False))).cast("long"))
+    total = F.sum(F.col("spans") - F.col("goes_on")).over(by_block)
+    shift = linked.select(*key, "block", (total - F.col("spans")).alias("shift"))
+    spans = begun.join(shift, [*key, "block"]).groupBy(*key, (F.col("span") + F.col("shift")).cast("int").alias("span"))
+    on = lambda value: F.when(F.col("on"), value)
+    return spans.agg(
+        F.min(on(F.col("at"))).alias("start_ns"), F.max(on(F.col("at"))).alias("end_ns"), F.count_if("on").alias("readings"),
+        F.min("lo").alias("min_ouverture_mm"), F.max("hi").alias("max_ouverture_mm"), F.max(~F.col("on")).alias("switched_off")
+    ).where("span > 0")
+
+
 #: The chart series of tracker lines and of gripper lines.
 TRACKER_SERIES = [f"tracker_1_{c}" for c in "xyz"]
 GRIPPER_SERIES = ["ouverture_mm", "angle_deg"]

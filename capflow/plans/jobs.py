@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capflow.functions.jsontext import sanitize_json
-from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, recording, telemetry
+from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, occupancy, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
-from capflow.plans import capture_fact, history, publish, refresh, restate, sync, telemetry_tables
+from capflow.plans import audit, capture_fact, history, publish, refresh, restate, sync, telemetry_tables
 from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS, merge_changes
 from capflow.plans.warehouse import Warehouse, shared_dir
 from capflow.session import ensure_conf, work_dir
@@ -619,3 +619,22 @@ def refresh_capture_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_telemetry_series(spark: SparkSession, data_dir: str, buckets: int = 100) -> DataFrame:
     """Every session's chart series in at most ``buckets`` stretches that keep all extremes."""
     return recording.reduce_telemetry_series(_tracker(spark, data_dir), _gripper(spark, data_dir), buckets)
+
+
+def gripper_on_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches during which each gripper's switch stayed on."""
+    return recording.gripper_on_spans(_gripper(spark, data_dir))
+
+
+def station_occupancy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy, doubly used and idle time of every station and day."""
+    return occupancy.station_occupancy_daily(latest_per_key(spark, data_dir))
+
+
+def audit_manifest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the synced manifest tables differ from a rebuild out of the latest listing."""
+    wh = Warehouse(spark, data_dir)
+    wh.synced("sessions")
+    rebuilt = TableStore(spark, work_dir(spark, "audit"))
+    sync.full_manifest_load(spark, _listing(spark, data_dir), rebuilt)
+    return audit.audit_manifest_tables(wh.store, rebuilt)

@@ -97,3 +97,34 @@ def test_reduced_series_keep_ends_and_extremes(spark):
                   *(lambda best: (-best[1], best[0]))(max((v, -x) for x, v in found))) for key, found in points.items()}
     got = {tuple(r[:4]): tuple(r[4:]) for r in recording.reduce_telemetry_series(tracker, gripper, 10).collect()}
     assert got == want
+
+
+def test_on_spans(spark, small_blocks):
+    rng = random.Random(4)
+    lines = [(s, g, rng.choice([None, *range(40)]), rng.choice(["ON", "on ", "ON", "OFF", "\toff", None, "?"]),
+              rng.choice([None, float("nan"), float(rng.randint(0, 9))])) for s in "ab" for g in (1, 2) for _ in range(45)]
+    want = []
+    for session in "ab":
+        for gripper in (1, 2):
+            readings = {}
+            for s, g, at, sw, opening in lines:
+                state = (sw or "").strip().upper()
+                if (s, g) == (session, gripper) and at is not None and state in ("ON", "OFF"):
+                    on, openings = readings.get(at, (False, []))
+                    keep = state == "ON" and opening is not None and not math.isnan(opening)
+                    readings[at] = on or state == "ON", openings + [opening] * keep
+            spans, before = [], False
+            for at, (on, openings) in sorted(readings.items()):
+                if on and not before:
+                    spans.append([[], [], False])
+                if on:
+                    spans[-1][0].append(at)
+                    spans[-1][1].extend(openings)
+                elif spans:
+                    spans[-1][2] = True
+                before = on
+            want += [(session, gripper, i, times[0], times[-1], len(times), min(o, default=None), max(o, default=None), off)
+                     for i, (times, o, off) in enumerate(spans, 1)]
+    got = recording.gripper_on_spans(spark.createDataFrame(
+        lines, "session_id string, gripper int, timestamp_ns long, sw string, ouverture_mm double"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
