@@ -130,6 +130,52 @@ def gripper_on_spans(gripper: DataFrame) -> DataFrame:
     ).where("span > 0")
 
 
+def hand_paths(tracker: DataFrame, points: int) -> DataFrame:
+    """Each session's path of tracker 1 at evenly spaced instants: (`session_id`, `instant`, `x`, `y`, `z`), from the origin on.
+
+    Between two positions, the path is straight. Positions of one time count as
+    the mean of the different ones. Sessions with one time only have no path.
+    """
+    axes = {c: F.col(f"tracker_1_{c}") for c in "xyz"}
+    valid = F.col("timestamp_ns").isNotNull()
+    for value in axes.values():
+        valid &= F.abs(value) < float("inf")  # neither missing, infinite nor NaN, which is greater than all numbers
+    places = tracker.where(valid).select("session_id", F.col("timestamp_ns").alias("at"), *[v.alias(c) for c, v in axes.items()]).distinct()
+    places = places.groupBy("session_id", "at").agg(*[F.avg(c).alias(c) for c in "xyz"]).withColumn("block", F.floor(F.col("at") / BLOCK_NS))
+    place = F.struct("at", *"xyz")
+    # The last position of a block is followed by the first one of the next.
+    next_block = F.lead("first").over(Window.partitionBy("session_id").orderBy("block"))
+    ends = Window.partitionBy("session_id")
+    blocks = places.groupBy("session_id", "block").agg(F.min(place).alias("first"), F.max("at").alias("last")).select(
+        "session_id", "block", next_block.alias("follows"), F.min("first.at").over(ends).alias("begin"), F.max("last").over(ends).alias("end"),
+        F.min("first").over(ends).alias("origin")).where("begin < end")
+    after = F.lead(place).over(Window.partitionBy("session_id", "block").orderBy("at"))
+    steps = places.withColumn("after", after).join(blocks, ["session_id", "block"]).withColumn("after", F.coalesce("after", "follows"))
+    # A step holds the instants from its own time up to the next position's; the last position holds the last instant.
+    span = F.col("end") - F.col("begin")
+    first_at = lambda at: F.ceil((at - F.col("begin")).cast("decimal(20,0)") * (points - 1) / span)
+    last = F.when(F.col("after").isNull(), F.lit(points - 1)).otherwise(first_at(F.col("after.at")) - 1)
+    held = F.when(first_at(F.col("at")) <= last, F.sequence(first_at(F.col("at")).cast("int"), last.cast("int")))
+    instants = steps.withColumn("instant", F.explode(held))
+    share = (F.col("instant") * span / (points - 1) - (F.col("at") - F.col("begin"))) / (F.col("after.at") - F.col("at"))
+    return instants.withColumn("share", F.coalesce(share, F.lit(0.0))).select("session_id", "instant", *[
+        (F.col(c) + F.coalesce(F.col("share") * (F.col(f"after.{c}") - F.col(c)), F.lit(0.0)) - F.col(f"origin.{c}")).alias(c) for c in "xyz"])
+
+
+def atypical_demonstrations(tracker: DataFrame, scenarios: DataFrame, points: int = 100) -> DataFrame:
+    """How far each session's hand path strays from the mean path of its scenario, in metres.
+
+    ``scenarios`` has one row (`session_id`, `scenario`) per known session;
+    sessions without one share the scenario NULL.
+    """
+    paths = hand_paths(tracker, points).join(scenarios.select("session_id", "scenario"), "session_id", "left")
+    typical = paths.groupBy(F.col("scenario").alias("of"), F.col("instant").alias("then")).agg(
+        F.count("*").alias("scenario_sessions"), *[F.avg(c).alias(f"mean_{c}") for c in "xyz"])
+    apart = sum(((F.col(c) - F.col(f"mean_{c}")) ** 2 for c in "xyz"), F.lit(0.0))
+    return paths.join(typical, F.col("scenario").eqNullSafe(F.col("of")) & (F.col("instant") == F.col("then"))).groupBy(
+        "session_id", "scenario").agg(F.max("scenario_sessions").alias("scenario_sessions"), F.sqrt(F.avg(apart)).alias("deviation_m"))
+
+
 #: The chart series of tracker lines and of gripper lines.
 TRACKER_SERIES = [f"tracker_1_{c}" for c in "xyz"]
 GRIPPER_SERIES = ["ouverture_mm", "angle_deg"]

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capflow.functions.jsontext import sanitize_json
-from capflow.operators import bi, catalog, documents as docops, manifest_reports, manifests, occupancy, recording, telemetry
+from capflow.operators import bi, catalog, documents as docops, labor, manifest_reports, manifests, occupancy, recording, telemetry
 from capflow.operators.merge import keep_last, upsert
 from capflow.plans import audit, capture_fact, history, publish, refresh, restate, sync, telemetry_tables
-from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS, merge_changes
+from capflow.plans.collections import COLLECTIONS as STAGED_COLLECTIONS, merge_changes, typed_versions
 from capflow.plans.warehouse import Warehouse, shared_dir
 from capflow.session import ensure_conf, work_dir
 from capflow.sources import listing
@@ -638,3 +638,15 @@ def audit_manifest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = TableStore(spark, work_dir(spark, "audit"))
     sync.full_manifest_load(spark, _listing(spark, data_dir), rebuilt)
     return audit.audit_manifest_tables(wh.store, rebuilt)
+
+
+def labor_cost_at_past_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours and cost per operator and month, at the rates of the days of capture and at today's."""
+    ensure_conf(spark)
+    changes = read_table(spark, data_dir, "doc_changes")
+    return labor.labor_cost_at_past_rates(restate.sessions_of(changes), typed_versions(changes, "operators"))
+
+
+def atypical_demonstrations(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """How far each session's hand path strays from the typical path of its scenario."""
+    return recording.atypical_demonstrations(_tracker(spark, data_dir), prefer_source(spark, data_dir), points)

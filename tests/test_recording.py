@@ -128,3 +128,42 @@ def test_on_spans(spark, small_blocks):
     got = recording.gripper_on_spans(spark.createDataFrame(
         lines, "session_id string, gripper int, timestamp_ns long, sw string, ouverture_mm double"))
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_deviation_from_the_typical_path(spark, small_blocks):
+    rng = random.Random(12)
+    frames = []
+    for session in "abcdef":
+        for _ in range(rng.choice([1, 5, 30])):
+            frames.append((session, rng.choice([None, rng.randint(0, 60)]), *[rng.choice([None, float("nan")]) if rng.random() < 0.05 else rng.random()
+                                                                              for _ in "xyz"]))
+        frames.append(frames[-1])
+    frames += [("still", 5, 1.0, 1.0, 1.0)] * 2 + [("f", 0, 0.0, 0.0, 0.0), ("f", 0, 1.0, 0.0, 0.0), ("f", 61, 1.0, 2.0, 3.0)]
+    scenario = {"a": "fold", "b": "fold", "c": "fold", "d": "stack", "still": "fold"}
+    points, paths = 7, {}
+    for session in {f[0] for f in frames}:
+        at = {}
+        for s, t, *xyz in frames:
+            if s == session and t is not None and all(v is not None and math.isfinite(v) for v in xyz):
+                at.setdefault(t, set()).add(tuple(xyz))
+        times = sorted(at)
+        if len(times) > 1:
+            place = {t: [sum(v) / len(v) for v in zip(*at[t], strict=True)] for t in times}
+            path = []
+            for i in range(points):
+                t = times[0] + i * (times[-1] - times[0]) / (points - 1)
+                a = max(x for x in times if x <= t + 1e-9)
+                b = min((x for x in times if x > a), default=a)
+                share = (t - a) / (b - a) if b > a else 0
+                path.append([p + share * (q - p) - o for p, q, o in zip(place[a], place[b], place[times[0]], strict=True)])
+            paths[session] = path
+    want = {}
+    for session, path in paths.items():
+        group = [p for s, p in paths.items() if scenario.get(s) == scenario.get(session)]
+        mean = [[sum(v) / len(group) for v in zip(*places, strict=True)] for places in zip(*group, strict=True)]
+        apart = [sum((p - m) ** 2 for p, m in zip(a, b, strict=True)) for a, b in zip(path, mean, strict=True)]
+        want[session] = (scenario.get(session), len(group), pytest.approx(math.sqrt(sum(apart) / points), abs=1e-9))
+    got = recording.atypical_demonstrations(
+        spark.createDataFrame(frames, "session_id string, timestamp_ns long, tracker_1_x double, tracker_1_y double, tracker_1_z double"),
+        spark.createDataFrame(list(scenario.items()), "session_id string, scenario string"), points)
+    assert {r.session_id: (r.scenario, r.scenario_sessions, r.deviation_m) for r in got.collect()} == want
