@@ -14,10 +14,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A line is boilerplate if it is in more documents of a host than this, however large the host is, ...
+#: A line is boilerplate if more documents of a host than this have it beside texts of their own, however large the host is.
 MAX_DOCUMENTS = 10
-#: ... and if at least this share of them have different texts of their own. Copies of one text share all their
-#: lines; they are left to deduplication.
+#: Pages with little text of their own look like edited copies of one text. Lines in more than MAX_DOCUMENTS such pages
+#: are boilerplate if at least this share of the pages have different lines of their own. Copies are left to deduplication.
 MIN_UNRELATED = 0.5
 #: A line that starts or ends with as many words of a widespread line is an edited copy of it, not a text of its own.
 END_WORDS = 4
@@ -81,24 +81,33 @@ def line_hashes(text: Column, host: Column) -> Column:
 
 
 def boilerplate(measured: DataFrame) -> DataFrame:
-    """The hashes of boilerplate lines, from documents with a `row` number and the `lines` of `line_hashes`.
+    """The hashes of boilerplate lines, from documents with a `row` number, `n_words` and the `lines` of `line_hashes`.
 
     Documents are told apart by the lowest hash (`kin`) of the lines that are
     their own: neither widespread nor edited copies of widespread lines. All
-    documents without such a line count as copies of one text.
+    documents without such a line count as copies of one text. Where own lines
+    hold at least half of the words, a document is an independent witness: it
+    counts whatever number of copies the host has.
     """
     hashes = F.array_distinct(F.flatten(F.transform("lines", lambda x: F.array(x["line"], x["head"], x["tail"]))))
-    wide = measured.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where(
-        F.col("n") > MAX_DOCUMENTS).select("hash")
+    # Both small tables are stored first, so that a join with them can be split where one line is in very many documents.
+    wide = store(measured.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where(
+        F.col("n") > MAX_DOCUMENTS).select("hash"), "widespread")
     each = measured.select("row", F.explode("lines").alias("x")).select(
-        "row", "x.line", F.explode(F.array("x.line", "x.head", "x.tail")).alias("hash"))
+        "row", "x.line", "x.n", "x.at", F.explode(F.array("x.line", "x.head", "x.tail")).alias("hash"))
     known = each.join(wide, "hash").groupBy("row").agg(
-        F.collect_set("line").alias("known"), F.collect_set(F.when(F.col("line") == F.col("hash"), F.col("line"))).alias("shared"))
-    kin = F.array_min(F.array_except(F.transform("lines", lambda x: x["line"]), F.col("known")))
-    told = measured.select("row", "lines").join(known, "row").select("shared", kin.alias("kin"))
-    by_kin = told.select("kin", F.explode("shared").alias("line")).groupBy("line", "kin").agg(F.count("*").alias("n"))
-    found = by_kin.groupBy("line").agg(F.sum("n").alias("n"), F.count("*").alias("unrelated"))
-    return found.where(F.col("unrelated") >= MIN_UNRELATED * F.col("n")).select("line")
+        F.collect_set(F.struct("line", "n", "at")).alias("known"),
+        F.collect_set(F.when(F.col("line") == F.col("hash"), F.col("line"))).alias("shared"))
+    kin = F.array_min(F.array_except(F.transform("lines", lambda x: x["line"]), F.transform("known", lambda x: x["line"])))
+    n_known = F.aggregate("known", F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    told = measured.select("row", "n_words", "lines").join(known, "row").select(
+        "shared", kin.alias("kin"), (2 * n_known <= F.col("n_words")).alias("witness"))
+    by_kin = told.select("kin", "witness", F.explode("shared").alias("line")).groupBy("line", "kin").agg(
+        F.count("*").alias("n"), F.max("witness").alias("witness"))
+    found = by_kin.groupBy("line").agg(
+        F.sum("n").alias("n"), F.count("*").alias("unrelated"), F.count_if("witness").alias("witnesses"))
+    widespread = (F.col("witnesses") > MAX_DOCUMENTS) | (F.col("unrelated") >= MIN_UNRELATED * F.col("n"))
+    return store(found.where(widespread).select("line"), "boilerplate")
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:

@@ -1,11 +1,13 @@
 """Sharding, mixing, quality rules, license scans and fingerprints against plain Python."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from capflow.llm import fingerprints, licenses, mixing, quality, sharding
 from tests.llm.rows import SCHEMA, corpus
@@ -156,6 +158,59 @@ def test_depleted_pages_are_told_from_edited_copies(spark):
     assert all(r.n_left == (72 if i >= 1000 else 2) for i, r in found.items())
 
 
+@pytest.mark.parametrize("bare", [0, 60, 6000])
+def test_copies_do_not_hide_boilerplate(spark, bare):
+    menu = "Home News Sports Weather Video Radio Shop Help Contact About Terms"
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(12))
+    articles = spark.createDataFrame([(i, f"{menu}\n{own(i)}", "site") for i in range(40)], "doc_id long, text string, source string")
+    docs = articles.union(spark.range(1000, 1000 + bare).selectExpr("id", f"'{menu}'", "'site'"))
+    found = quality.judge_documents(docs).groupBy(F.col("doc_id") < 1000, "kept", "n_left").count().collect()
+    assert sorted(map(tuple, found)) == [(False, False, 0, bare)] * (bare > 0) + [(True, True, 12, 40)]
+
+
+def brute_kept(rows):
+    """Judge (doc_id, text, host) rows by the rules for hosts, one document at a time."""
+    split = []
+    for _, text, host in rows:
+        found = [(host, tuple(words(re.sub("[A-Z]", lambda m: m[0].lower(), line)))) for line in text.split("\n")]
+        split.append([(host, w) for host, w in found if w])
+    marks = lambda line: {("line", *line), ("head", line[0], line[1][:4]), ("tail", line[0], line[1][-4:])}
+    spread = Counter(m for found in split for m in set().union(*map(marks, found)))
+    wide = {m for m, n in spread.items() if n > 10}
+    places, witnesses, kins = Counter(), defaultdict(set), defaultdict(set)
+    for found in split:
+        own = [line for line in found if not marks(line) & wide]
+        kin = frozenset(own)
+        for line in {line for line in found if ("line", *line) in wide}:
+            places[line] += 1
+            kins[line].add(kin)
+            if 2 * sum(len(w) for _, w in own) >= sum(len(w) for _, w in found):
+                witnesses[line].add(kin)
+    removed = {line for line, n in places.items() if len(witnesses[line]) > 10 or 2 * len(kins[line]) >= n}
+    kept = {}
+    for (doc_id, text, _), found in zip(rows, split, strict=True):
+        left = sum(len(w) for line in found if line not in removed for w in line[1:])
+        total, repeated = len(words(text)), brute_measures(text)[-1]
+        kept[doc_id] = (left, total >= 10 and 100 * repeated <= 20 * total and (left == total or left >= 10))
+    return kept
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_kept_documents_equal_those_of_a_plain_version(spark, seed):
+    rng = random.Random(seed)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = [line(rng.randint(2, 14)) for _ in range(8)]
+    rows = []
+    for i in range(400):  # own lines are never shared by only some of two documents' lines, so any of them tells them apart
+        text = rng.sample(shared, rng.randint(0, 4)) + [line(rng.randint(1, 12)) for _ in range(rng.choice([0, 0, 1, 3]))]
+        rng.shuffle(text)
+        rows.append((i, "\n".join(text), rng.choice(["big", "big", "big", "small", None])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: (r.n_left, r.kept) for r in quality.judge_documents(docs).collect()}
+    assert found == brute_kept(rows)
+    assert 0 < sum(kept for _, kept in found.values()) < len(rows)
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     menu = "Home News Sports Weather Video Radio Shop Help Contact About Terms"
     pages = spark.range(12).selectExpr("id AS doc_id", f"concat('{menu}\\nitem', id) AS text", "'site' AS source")
