@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capflow.llm.license_rules import gates, rules
 from capflow.llm.text import lower_ascii
 
 #: Everything but letters, digits and other scripts separates words.
@@ -20,107 +21,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Licenses by label: the pattern of their name, and keywords of which every match of it holds one.
-NAMES = {
-    "afl-3.0": (r"academic free license(?: v(?:ersion)?)? 3(?: 0)?", "academic"),
-    "agpl-3.0": (r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3(?: 0)?)?", "affero"),
-    "apache-1.1": (r"apache (?:software )?license(?: v(?:ersion)?)? 1 1", "apache"),
-    "apache-2.0": (r"apache (?:software )?license(?: v(?:ersion)?)? 2(?: 0)?", "apache"),
-    "artistic-2.0": (r"artistic license(?: v(?:ersion)?)? 2(?: 0)?", "artistic"),
-    "bsd-2-clause": (r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?", "bsd"),
-    "bsd-3-clause": (r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?", "bsd"),
-    "bsd-4-clause": (r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?", "bsd"),
-    "bsl-1.0": (r"boost software license(?: v(?:ersion)?)?(?: 1(?: 0)?)?", "boost"),
-    "bsl-1.1": (r"business source license(?: v(?:ersion)?)?(?: 1(?: 1)?)?", "business"),
-    "cc-by-3.0": (r"(?:cc by|creative commons attribution)(?: license)? 3 0", "cc by|creative"),
-    "cc-by-4.0": (r"(?:cc by|creative commons attribution)(?: license)? 4 0", "cc by|creative"),
-    "cc-by-nc-3.0": (r"(?:cc by nc|creative commons attribution non ?commercial) 3 0", "cc by|creative"),
-    "cc-by-nc-4.0": (r"(?:cc by nc|creative commons attribution non ?commercial) 4 0", "cc by|creative"),
-    "cc-by-nc-nd-4.0": (r"(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?) 4 0", "cc by|creative"),
-    "cc-by-nc-sa-4.0": (r"(?:cc by nc sa|creative commons attribution non ?commercial share ?alike) 4 0", "cc by|creative"),
-    "cc-by-nd-4.0": (r"(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s?) 4 0", "cc by|creative"),
-    "cc-by-sa-3.0": (r"(?:cc by sa|creative commons attribution share ?alike) 3 0", "cc by|creative"),
-    "cc-by-sa-4.0": (r"(?:cc by sa|creative commons attribution share ?alike) 4 0", "cc by|creative"),
-    "cc0-1.0": (r"(?:cc0|creative commons zero)(?: v?1 0)?(?: universal)?", "cc0|creative"),
-    "cddl-1.0": (r"common development and distribution license(?: v(?:ersion)?)?(?: 1(?: 0)?)?", "development"),
-    "cecill-2.1": (r"cecill(?: free software)?(?: license)?(?: v(?:ersion)?)? 2 1", "cecill"),
-    "cpl-1.0": (r"common public license(?: v(?:ersion)?)?(?: 1(?: 0)?)?", "common public"),
-    "ecl-2.0": (r"educational community license(?: v(?:ersion)?)?(?: 2(?: 0)?)?", "educational"),
-    "epl-1.0": (r"eclipse public license(?: v(?:ersion)?)? 1(?: 0)?", "eclipse"),
-    "epl-2.0": (r"eclipse public license(?: v(?:ersion)?)? 2(?: 0)?", "eclipse"),
-    "eupl-1.2": (r"european union public licen[cs]e(?: v(?:ersion)?)?(?: 1 2)?", "european"),
-    "gfdl-1.3": (r"gnu free documentation license(?: v(?:ersion)?)?(?: 1 3)?", "documentation"),
-    "gpl-2.0": (r"(?:gnu )?general public license(?: v(?:ersion)?)? ?2(?: 0)?", "general"),
-    "gpl-3.0": (r"(?:gnu )?general public license(?: v(?:ersion)?)? ?3(?: 0)?", "general"),
-    "isc": (r"isc license", "isc"),
-    "lgpl-2.1": (r"(?:gnu )?lesser general public license(?: v(?:ersion)?)? ?2 1", "lesser"),
-    "lgpl-3.0": (r"(?:gnu )?lesser general public license(?: v(?:ersion)?)? ?3(?: 0)?", "lesser"),
-    "lppl-1.3c": (r"latex project public license(?: v(?:ersion)?)?(?: 1 3c)?", "latex"),
-    "mit": (r"(?:mit|expat|x11) license", "mit|expat|x11"),
-    "mpl-1.1": (r"mozilla public license(?: v(?:ersion)?)? 1 1", "mozilla"),
-    "mpl-2.0": (r"mozilla public license(?: v(?:ersion)?)? 2(?: 0)?", "mozilla"),
-    "ms-pl": (r"microsoft public license", "microsoft"),
-    "ms-rl": (r"microsoft reciprocal license", "microsoft"),
-    "ncsa": (r"(?:university of illinois )?ncsa(?: open source)? license", "ncsa"),
-    "odbl-1.0": (r"open (?:data commons open )?database license(?: v(?:ersion)?)?(?: 1 0)?", "database"),
-    "ofl-1.1": (r"sil open font license(?: v(?:ersion)?)?(?: 1 1)?", "font"),
-    "osl-3.0": (r"open software license(?: v(?:ersion)?)?(?: 3(?: 0)?)?", "open software"),
-    "php-3.01": (r"php license(?: v(?:ersion)?)?(?: 3 01)?", "php"),
-    "postgresql": (r"postgresql license", "postgresql"),
-    "psf-2.0": (r"python software foundation license(?: v(?:ersion)?)?(?: 2)?", "python"),
-    "sspl-1.0": (r"server side public license(?: v(?:ersion)?)?(?: 1)?", "server"),
-    "unlicense": (r"(?:the unlicense|released into the public domain)", "unlicense|public domain"),
-    "upl-1.0": (r"universal permissive license(?: v(?:ersion)?)?(?: 1 0)?", "universal"),
-    "wtfpl": (r"do what the fuck you want to public license|wtfpl", "wtfpl|what the fuck"),
-    "zlib": (r"zlib(?: libpng)? license", "zlib"),
-}
-
-#: How a text refers to a license, from the surest to the vaguest, with the confidence of a match.
-#: {name} is the pattern of the name, {id} the words of the label.
-FORMS = (
-    (r"spdx license identifier {id}(?: only| or later)?", 1.0),
-    (r"(?:licen[cs]ed|released|distributed|available|published|provided|covered) (?:under|by) "
-     r"(?:the )?(?:terms of )?(?:the )?{name}", 0.95),
-    (r"(?:opensource|creativecommons|gnu|spdx) org licenses {id}", 0.9),
-    (r"(?:subject to|under|governed by|conditions of|compliance with) (?:the )?(?:terms of )?(?:the )?{name}", 0.85),
-    (r"{name}", 0.7),
-)
-
-#: Phrases that show terms without naming a license.
-GENERIC = {
-    "all-rights-reserved": (r"all rights reserved", "reserved", 0.4),
-    "as-is": (r"provided (?:by the copyright holders and contributors )?as is", "as is", 0.3),
-    "permission-grant": (r"permission is hereby granted(?: free of charge)?", "hereby", 0.5),
-    "proprietary": (r"proprietary and confidential|confidential and proprietary", "proprietary", 0.5),
-    "redistribution": (r"redistribution and use in source and binary forms", "redistribution", 0.5),
-}
-
-
-#: A text with none of these can match no rule.
-HINTS = ("licen", "cc by", "cc0", "creative commons", "gnu", "bsd", "spdx", "wtfpl", "what the fuck", "public domain",
-         "reserved", "as is", "hereby", "proprietary", "redistribution")
 #: Confidence of a family phrase that no rule names more exactly.
 PHRASE_CONFIDENCE = 0.5
-#: Detections to either side, in the order of their starts, that are searched for one that contains another.
-REACH = 200
-
-
-class Rule(NamedTuple):
-    priority: int
-    label: str
-    keywords: list[str]
-    pattern: str
-    confidence: float
-
-
-def rules() -> list[Rule]:
-    """All signature rules: each license in each form, and the generic phrases last."""
-    forms = enumerate(FORMS)
-    named = [Rule(priority, label, ["spdx", "org licenses"] if "{id}" in form else keywords.split("|"),
-                  form.format(name=f"(?:{name})", id=label.replace("-", " ").replace(".", " ")), confidence)
-             for priority, (form, confidence) in forms for label, (name, keywords) in NAMES.items()]
-    return named + [Rule(len(FORMS), label, [keyword], pattern, confidence)
-                    for label, (pattern, keyword, confidence) in GENERIC.items()]
 
 
 def normalised(text: Column) -> Column:
@@ -148,35 +50,36 @@ def whole_words(pattern: str) -> str:
 
 
 def detections(text: Column) -> Column:
-    """Every place where a rule matches a normalised text, in order.
+    """Every place where a rule matches a normalised text.
 
-    Only rules of which the text holds a keyword are tried.
+    Only rules of which the text holds the keyword are tried. Places come in
+    the order of their starts, longer ones first, then surer ones.
     """
-    table = F.array(*(F.struct(
-        F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"), F.array(*map(F.lit, r.keywords)).alias("keywords"),
-        F.lit(whole_words(r.pattern)).alias("pattern"), F.lit(r.confidence).alias("confidence")) for r in rules()))
-    tried = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(text, k)))
+    literal = lambda r: F.struct(
+        F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+        F.lit(whole_words(r.pattern)).alias("pattern"), F.lit(r.confidence).alias("confidence"))
+    table = F.array(*(F.struct(F.lit(gate).alias("gate"), F.array(*map(literal, behind)).alias("rules"))
+                      for gate, behind in gates(rules()).items()))
+    opened = F.filter(table, lambda g: F.contains(text, g["gate"]))
+    tried = F.flatten(F.transform(opened, lambda g: F.filter(g["rules"], lambda r: F.contains(text, r["keyword"]))))
     found = F.transform(tried, lambda r: F.transform(places(text, r["pattern"]), lambda at: F.struct(
-        at["start"].alias("start"), at["end"].alias("end"), r["priority"].alias("priority"),
+        at["start"].alias("start"), (-at["end"]).alias("before_end"), r["priority"].alias("priority"),
         r["label"].alias("label"), r["confidence"].alias("confidence"))))
     return F.array_sort(F.flatten(found))
 
 
 def standing(found: Column) -> Column:
-    """The detections that no other one suppresses.
+    """The detections that no other one suppresses, from all in the order of `detections`.
 
     A detection falls to one that contains it and is longer, or is as long and
-    has a higher priority (a lower number, then the first label). Pass a column
-    of the DataFrame: it is read once for each detection.
+    has a higher priority (a lower number, then the first label). In this
+    order, that is one that ends no later than an earlier one.
     """
-    def beats(o: Column, d: Column) -> Column:
-        longer = o["end"] - o["start"] > d["end"] - d["start"]
-        rank = (o["priority"] < d["priority"]) | ((o["priority"] == d["priority"]) & (o["label"] < d["label"]))
-        return (o["start"] <= d["start"]) & (o["end"] >= d["end"]) & (longer | rank)
-
-    near = lambda i: F.slice(found, F.greatest(i - REACH, F.lit(0)) + 1, F.lit(2 * REACH))
-    kept = F.transform(found, lambda d, i: F.when(~F.exists(near(i), lambda o: beats(o, d)), d))
-    return F.filter(kept, lambda d: d.isNotNull())
+    kept = F.array().cast("array<struct<label:string,confidence:double>>")
+    return F.aggregate(found, F.struct(F.lit(0).alias("end"), kept.alias("kept")), lambda s, d: F.when(
+        -d["before_end"] > s["end"], F.struct((-d["before_end"]).alias("end"), F.concat(
+            s["kept"], F.array(F.struct(d["label"].alias("label"), d["confidence"].alias("confidence")))).alias("kept")),
+    ).otherwise(s))["kept"]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -192,15 +95,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     phrase = whole_words("|".join(PHRASES))
     n_words = lambda c: F.length(c) - F.length(F.translate(c, " ", ""))
     text = F.col("words")
-    hinted = F.lit(False)
-    for hint in HINTS:
-        hinted = hinted | F.contains(text, F.lit(hint))
-    none = F.array().cast("array<struct<start:int,end:int,priority:int,label:string,confidence:double>>")
+    some_phrase = reduce(Column.__or__, (F.contains(text, F.lit(p)) for p in PHRASES))
     scanned = (docs.select("doc_id", normalised(F.col("text")).alias("words"))
-               .withColumn("hinted", hinted)
-               .withColumn("phrases", F.when(F.col("hinted"), F.regexp_extract_all("words", F.lit(phrase), F.lit(0)))
+               .withColumn("phrases", F.when(some_phrase, F.regexp_extract_all("words", F.lit(phrase), F.lit(0)))
                            .otherwise(F.array().cast("array<string>")))
-               .withColumn("found", F.when(F.col("hinted"), detections(text)).otherwise(none)))
+               .withColumn("found", detections(text)))
     gaps = F.split("words", phrase, -1)
     some = F.size("phrases") > 0
     families = F.create_map(*(F.lit(x) for pair in PHRASES.items() for x in pair))

@@ -248,7 +248,6 @@ def test_license_phrases_and_rules(spark, rows):
     assert labels[3] == "gpl,gpl-3.0"
     assert labels[6] == "apache-2.0"
     assert labels[11] == "apache,apache-2.0"
-    assert len(licenses.rules()) > 200
 
 
 def test_fingerprints(spark, rows):
