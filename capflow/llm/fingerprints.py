@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from capflow.llm.text import lower_ascii, window_hashes, words
 SHINGLE = 5
 #: A hash is kept if its highest bits are 0: one in 2 ** SCALE_BITS.
 SCALE_BITS = 3
+#: A sketch with fewer hashes than this is too small for an estimate. All shingles are compared instead.
+SMALL_SKETCH = 32
 QUANTILES = 128
 #: Rows that a range of successive documents should hold.
 RANGE_ROWS = 10_000
@@ -30,20 +34,45 @@ def sketch(shingles: Column, hashes: Column) -> Column:
     return F.array_sort(F.array_distinct(F.when(F.size(low) > 0, low).otherwise(lowest)))
 
 
+def word_hashes(text: Column) -> Column:
+    """A hash for each word of a text, of which words count without upper case."""
+    return F.transform(words(lower_ascii(text)), lambda w: F.xxhash64(w))
+
+
 def with_sketch(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the sketch of a text column, of which words count without upper case."""
-    hashed = df.withColumn("_hashes", F.transform(words(lower_ascii(F.col(text))), lambda w: F.xxhash64(w)))
+    """Add the sketch of a text column."""
+    hashed = df.withColumn("_hashes", word_hashes(F.col(text)))
     return (hashed.withColumn("_shingles", window_hashes(F.col("_hashes"), SHINGLE))
             .withColumn(name, sketch(F.col("_shingles"), F.col("_hashes"))).drop("_hashes", "_shingles"))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """The estimated share of the smaller text's shingles that the other text has too; 1 for two empty ones."""
+    """The share of the smaller set's hashes that the other set has too; 1 for two empty ones."""
     smaller = F.least(F.size(a), F.size(b))
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(
         (F.size(a) == F.size(b)).cast("double"))
 
 
+def with_likeness(df: DataFrame, pairs: dict[str, tuple[str, str]], sketches: dict[str, str]) -> DataFrame:
+    """Add the containment of pairs of text columns, given by the name of the new column.
+
+    It is estimated from the texts' sketches. Where one of these is small, it
+    is counted from all shingles of both texts.
+    """
+    small = {name: F.least(*(F.size(sketches[text]) for text in pair)) < SMALL_SKETCH for name, pair in pairs.items()}
+    for i, text in enumerate(sketches):
+        needed = reduce(Column.__or__, (small[name] for name, pair in pairs.items() if text in pair))
+        df = df.withColumn(f"_words{i}", F.when(needed, word_hashes(F.col(text))))
+        windows = window_hashes(F.col(f"_words{i}"), SHINGLE)
+        whole = F.when(F.size(f"_words{i}") > 0, F.array(F.xxhash64(f"_words{i}"))).otherwise(F.array().cast("array<bigint>"))
+        df = df.withColumn(f"_all{i}", F.when(needed, F.array_distinct(F.when(F.size(f"_words{i}") >= SHINGLE, windows).otherwise(whole))))
+    place = {text: f"_all{i}" for i, text in enumerate(sketches)}
+    for name, (a, b) in pairs.items():
+        exact = containment(F.col(place[a]), F.col(place[b]))
+        df = df.withColumn(name, F.when(small[name], exact).otherwise(containment(F.col(sketches[a]), F.col(sketches[b]))))
+    return df
+
+
 def as_text(sketch_column: Column) -> Column:
     """A sketch as one string of hexadecimal numbers."""
     return F.array_join(F.transform(sketch_column, lambda h: F.lower(F.hex(h))), " ")
@@ -98,7 +127,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     In the edited text, the last quarter of the code points gives way to as
     many (or all) from the start of the next document by id. Returns `doc_id`,
     `n_chars`, `edited_sha256`, both fingerprints as text, and the likeness of
-    the document to its edited text and to the next document. A null text
+    the document to its edited text and to the next document: the share of the
+    smaller text's shingles that the other one has. A null text
     counts as empty, null ids come first, and rows with one id follow each
     other in the order of their text's hash. A single document is its own next.
     """
@@ -109,8 +139,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     tail = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next.text", F.lit(1), tail))
     texts = with_sketch(following.withColumns({"n_chars": n.cast("long"), "edited": edited}), "edited", "changed")
-    return texts.select(
+    likened = with_likeness(texts, {"near_edited": ("text", "edited"), "near_next": ("text", "next.text")},
+                            {"text": "own", "edited": "changed", "next.text": "next.own"})
+    return likened.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
-        containment(F.col("own"), F.col("changed")).alias("near_edited"),
-        containment(F.col("own"), F.col("next.own")).alias("near_next"))
+        "near_edited", "near_next")

@@ -277,6 +277,29 @@ def test_fingerprints_estimate_containment(spark):
     assert found[1].near_next == 0 and found[3].near_next == 1
 
 
+def test_short_texts_are_compared_by_all_shingles(spark):
+    text = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    pairs = [(text(1000 * i, 1000 * i + 5 + i % 40), text(1000 * i - 30 * (i % 9), 1000 * i + 60 + 90 * (i % 9))) for i in range(1, 100)]
+    rows = [(2 * i + k, t) for i, pair in enumerate(pairs) for k, t in enumerate(pair)]
+    found = {r.doc_id: r for r in fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[2 * i].near_next == 1 for i in range(len(pairs)))
+    shingles = lambda t: {tuple(words(t)[i:i + 5]) for i in range(max(1, len(words(t)) - 4))}
+    for i, (own, following) in enumerate(pairs):
+        edited = own[:len(own) - len(own) // 4] + following[:len(own) // 4]
+        a, b = shingles(own), shingles(edited)
+        assert found[2 * i].near_edited == len(a & b) / min(len(a), len(b))
+
+
+def test_sketches_keep_a_fixed_share_of_all_shingles(spark):
+    """Sketches of two texts merge to that of both, and hold about an eighth of the shingles."""
+    text = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    rows = [(1, text(0, 4004)), (2, text(4000, 8004)), (3, text(0, 8004))]
+    found = {r.doc_id: r.fingerprint.split() for r in fingerprints.fingerprint_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found[1]) | set(found[2]) == set(found[3])
+    assert 900 < len(found[3]) < 1100
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for f in (sharding.shard_documents, mixing.plan_mix, mixing.mix_documents, quality.judge_documents,
