@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capflow.session import ensure_conf
+
 POSE = ("x", "y", "z", "qw", "qx", "qy", "qz")
 TRACKER_SCHEMA = T.StructType(
     [T.StructField("timestamp", T.StringType()), T.StructField("time_seconds", T.DoubleType()),
@@ -27,7 +29,7 @@ GRIPPER_FILE_GLOB = "pince[12]_data.csv"
 
 
 def _reader(spark: SparkSession, schema: T.StructType):
-    return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "true")
+    return (ensure_conf(spark).read.schema(schema).option("header", "true").option("enforceSchema", "true")
             .option("sep", ",").option("quote", "").option("mode", "PERMISSIVE"))
 
 

@@ -2,7 +2,9 @@
 
 import os
 
+from capflow.sources.csv import read_gripper_csv
 from capflow.sources.documents import documents, read_export_lines
+from capflow.sources.folders import read_tree
 from capflow.sources.listing import list_files, scan_layers
 
 
@@ -39,3 +41,26 @@ def test_export_lines_keep_their_id(spark, scratch):
                                                         "plain-id"]
     docs = {r.oid: r.body for r in documents(exports, ()).collect()}
     assert set(docs) == {"0000000a0000000000000001", "plain-id"}
+
+
+def listing_tasks(spark, name, read):
+    """The most tasks that any stage of `read` has."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        read()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(name) for stage in status.getJobInfo(job).stageIds]
+    return max(status.getStageInfo(stage).numTasks for stage in stages)
+
+
+def test_many_small_folders_are_listed_by_few_tasks(spark, scratch):
+    for n in range(150):
+        folder = os.path.join(scratch, f"session_20260222_{n:06d}")
+        os.makedirs(folder)
+        for name in ("metadata.json", "pince1_data.csv"):
+            with open(os.path.join(folder, name), "w") as f:
+                f.write("header\n")
+    assert 1 < listing_tasks(spark, "manifests", lambda: read_tree(spark, scratch, "metadata.json")) < 150
+    assert 1 < listing_tasks(spark, "grippers", lambda: read_gripper_csv(spark, scratch)) < 150
