@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from capflow.functions.jsontext import with_plain_numbers
 from capflow.operators.bi import layer_rank, one_layer_per_session
+from capflow.operators.merge import growing
 
 
 def layer_disagreements(sessions: DataFrame) -> DataFrame:
@@ -42,6 +43,6 @@ def device_usage(sessions: DataFrame, cameras: DataFrame, trackers: DataFrame) -
     used = (cameras.select(F.lit("camera").alias("kind"), "serial", "session_id")
             .unionByName(trackers.select(F.lit("tracker").alias("kind"), "serial", "session_id")).distinct())
     facts = one_layer_per_session(sessions.select("layer", "session_id", "failed", "start_time"))
-    return used.join(facts, "session_id", "left").groupBy("kind", "serial").agg(
+    return used.join(growing(facts), "session_id", "left").groupBy("kind", "serial").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if("failed").alias("failed_sessions"),
         F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"))
