@@ -92,3 +92,21 @@ def test_leaves_out_folders_that_cannot_be_listed(spark, layers, monkeypatch):
     with pytest.warns(UserWarning, match="session_a"):
         listed = folders.list_layers(spark, mount).collect()
     assert sorted(r.path.split("/")[-2] for r in listed) == ["8", "9", "known", "session_b[1]", "session_c", "session_d"]
+
+
+def test_small_files_share_tasks(spark, scratch):
+    for n in range(400):
+        put(scratch, f"/srv/capture/gold/{n}/metadata.json", manifest(str(n)), 1000)
+    listed = folders.list_layers(spark, scratch)
+    assert listed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert listed.count() == 400
+
+
+def test_reads_texts_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(folders, "FILES_PER_READ", 3)
+    # Made-up names: some look like those of partition folders.
+    files = [f"{name}/metadata.json" for name in ("a=1", "b=2", "c", "d e", "f[1]", "g", "h")]
+    for file in files:
+        put(scratch, file, file, 1000)
+    found = folders.read_texts(spark, (f"file:{scratch}/{file}" for file in files))
+    assert sorted(r.content for r in found.collect()) == sorted(files)
