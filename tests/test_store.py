@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from capflow.operators.merge import upsert
-from capflow.session import work_dir
+from capflow.session import ensure_conf, work_dir
 from capflow.sources.store import PARTS, Merge, TableStore
 
 
@@ -32,3 +32,13 @@ def test_merge_splits_a_whole_table(spark):
     store.write({"t": spark.range(50).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("value"))})
     put(store, [("3", 1)])
     assert store.read("t").count() == 50 and store.read("t").where("value = 1").first().key == "3"
+
+
+def test_kept_rows_take_partitions_by_size(spark):
+    ensure_conf(spark)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("key")).count().persist()
+    try:
+        assert counts.count() == 10
+        assert counts.rdd.getNumPartitions() == 1
+    finally:
+        counts.unpersist()
